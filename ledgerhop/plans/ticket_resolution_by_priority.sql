@@ -1,0 +1,5 @@
+-- Tickets, resolved tickets and mean days to resolve per priority label.
+SELECT priorite, count(*) AS n_tickets, CAST(sum(est_resolu) AS BIGINT) AS n_resolus,
+       avg(CAST(delai_resolution_jours AS DOUBLE)) AS delai_moyen
+FROM @tickets@ t
+GROUP BY priorite

@@ -1,11 +1,13 @@
 """Loading the DuckDB statements that state, in plain SQL, what a job returns.
 
 Each statement lives in a ``.sql`` file beside the job's module and reads the
-source tables under their own names.
+source tables under their own names.  A statement may use another one as a
+subquery by writing its name between ``@`` signs (``FROM @fact_ventes@ f``).
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
@@ -16,7 +18,13 @@ def statement(name: str) -> str:
     matches = sorted(_ROOT.rglob(f"{name}.sql"))
     if not matches:
         raise KeyError(name)
-    return matches[0].read_text(encoding="utf-8")
+    text = matches[0].read_text(encoding="utf-8")
+    return re.sub(r"@(\w+)@", lambda m: f"({_body(statement(m.group(1)))})", text)
+
+
+def _body(sql: str) -> str:
+    lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
 
 
 def available() -> list[str]:
