@@ -20,7 +20,7 @@ from ledgerhop.sources.tables import count_rows
 __all__ = [
     "approx_distinct_keys", "compare_rows", "count_rows", "default_coverage", "duplicate_keys",
     "foreign_key_orphans", "foreign_keys", "next_keys", "reconcile_counts", "reconcile_summary",
-    "required_nulls", "serial_columns",
+    "orphan_rows", "required_columns", "required_nulls", "serial_columns",
 ]
 
 
@@ -124,7 +124,7 @@ def foreign_keys(catalogue: DataFrame, dialect: str = MYSQL) -> list[dict]:
     return sorted((r.asDict() for r in rows), key=lambda r: r["constraint_name"])
 
 
-def _orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key finds no parent (left anti join)."""
     keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
     keys = bounded_broadcast(keys)
@@ -154,7 +154,7 @@ def foreign_key_orphans(tables: dict[str, DataFrame], catalogue: DataFrame) -> D
         if parent is None or fk["referenced_column_name"] is None:
             orphans = child.filter(F.col(fk["column_name"]).isNotNull())
         else:
-            orphans = _orphan_rows(child, fk["column_name"], parent, fk["referenced_column_name"])
+            orphans = orphan_rows(child, fk["column_name"], parent, fk["referenced_column_name"])
         parts.append(orphans.agg(F.countDistinct("rowid").alias("n_orphans")).select(*label, "n_orphans"))
     return _union(parts, "constraint_name string, table_name string, column_name string, n_orphans bigint")
 

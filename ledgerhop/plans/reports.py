@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhop.functions.dates import month_label, safe_date
-from ledgerhop.operators.joins import bounded_broadcast
 from ledgerhop.plans import mart
 
 # Invoice states whose lines count as sales or purchases in the reports.
