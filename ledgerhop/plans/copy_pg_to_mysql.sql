@@ -1,0 +1,22 @@
+-- Rows read and distinct keys written per table by the key-enforcing copy.
+SELECT 'llx_c_country' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_c_country
+UNION ALL
+SELECT 'llx_facture' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_facture
+UNION ALL
+SELECT 'llx_facture_fourn' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_facture_fourn
+UNION ALL
+SELECT 'llx_facture_fourn_det' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_facture_fourn_det
+UNION ALL
+SELECT 'llx_facturedet' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_facturedet
+UNION ALL
+SELECT 'llx_product' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_product
+UNION ALL
+SELECT 'llx_product_stock' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_product_stock
+UNION ALL
+SELECT 'llx_propal' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_propal
+UNION ALL
+SELECT 'llx_societe' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_societe
+UNION ALL
+SELECT 'llx_ticket' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_ticket
+UNION ALL
+SELECT 'llx_user' AS table_name, count(*) AS rows_read, count(DISTINCT rowid) AS rows_written, 'ok' AS status FROM llx_user

@@ -1,0 +1,22 @@
+-- Column count and stored rows of every table whose name starts with llx_.
+SELECT 'llx_c_country' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_c_country') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_c_country) AS n_rows
+UNION ALL
+SELECT 'llx_facture' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_facture') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_facture) AS n_rows
+UNION ALL
+SELECT 'llx_facture_fourn' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_facture_fourn') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_facture_fourn) AS n_rows
+UNION ALL
+SELECT 'llx_facture_fourn_det' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_facture_fourn_det') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_facture_fourn_det) AS n_rows
+UNION ALL
+SELECT 'llx_facturedet' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_facturedet') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_facturedet) AS n_rows
+UNION ALL
+SELECT 'llx_product' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_product') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_product) AS n_rows
+UNION ALL
+SELECT 'llx_product_stock' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_product_stock') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_product_stock) AS n_rows
+UNION ALL
+SELECT 'llx_propal' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_propal') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_propal) AS n_rows
+UNION ALL
+SELECT 'llx_societe' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_societe') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_societe) AS n_rows
+UNION ALL
+SELECT 'llx_ticket' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_ticket') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_ticket) AS n_rows
+UNION ALL
+SELECT 'llx_user' AS table_name, CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = 'llx_user') AS INTEGER) AS n_columns, (SELECT count(*) FROM llx_user) AS n_rows
