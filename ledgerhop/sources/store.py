@@ -41,6 +41,9 @@ class HadoopFiles:
     def exists(self, p: str) -> bool:
         return self._fs(p).exists(self._path(p))
 
+    def is_dir(self, p: str) -> bool:
+        return self.exists(p) and self._fs(p).getFileStatus(self._path(p)).isDirectory()
+
     def list_names(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
