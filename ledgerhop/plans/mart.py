@@ -190,8 +190,15 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     return calendar_rows(spark, start, end).select(*calendar_columns(today, dialect))
 
 
-def current_invoices(facture: DataFrame) -> DataFrame:
-    """One header per invoice: the version with the latest change stamp."""
+def current_invoices(facture: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One header per invoice: the version with the latest change stamp.
+
+    Pass ``columns`` to keep only those: the versions are compared as whole
+    rows, so projecting first keeps long text out of the shuffle.
+    """
+    if columns is not None:
+        keep = ["rowid"] + [c for c in columns if c not in ("rowid", "tms")] + ["tms"]
+        facture = facture.select(*keep)
     return latest_version(facture, "rowid", "tms")
 
 
@@ -207,9 +214,10 @@ def sales_line_rows(facturedet: DataFrame, facture: DataFrame, user: DataFrame)
     lines = distinct_on_key(facturedet.select(
         "rowid", "fk_facture", "fk_product", "qty", "subprice", "tva_tx",
         "total_ht", "total_tva", "total_ttc", "buy_price_ht"), "rowid")
-    headers = current_invoices(facture).select(
-        F.col("rowid").alias("_facture_id"), "ref", "fk_soc", "datef", "date_valid",
-        "date_lim_reglement", "fk_statut", "paye", "fk_user_author", "entity")
+    header_columns = ["ref", "fk_soc", "datef", "date_valid", "date_lim_reglement", "fk_statut",
+                      "paye", "fk_user_author", "entity"]
+    headers = current_invoices(facture, header_columns).select(
+        F.col("rowid").alias("_facture_id"), *header_columns)
     return (lines.join(headers, F.col("fk_facture") == F.col("_facture_id"), "inner")
             .join(_user_lookup(user, "nom_commercial"),
                   F.col("fk_user_author") == F.col("_user_id"), "left"))

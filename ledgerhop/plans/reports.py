@@ -214,7 +214,8 @@ def vat_balance_by_month(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 def receivables_overdue(facture: DataFrame, as_of: dt.date) -> DataFrame:
     """Validated, unpaid invoices whose due date is before ``as_of``, with days late."""
     due = safe_date(F.col("date_lim_reglement"))
-    cur = mart.current_invoices(facture).filter(
+    cur = mart.current_invoices(facture, ["ref", "fk_soc", "date_lim_reglement", "fk_statut", "paye",
+                                          "total_ttc"]).filter(
         (F.col("fk_statut") == 1) & (F.col("paye") == 0))
     return (cur.withColumn("date_echeance", due)
             .filter(F.col("date_echeance") < F.lit(as_of))
@@ -270,7 +271,7 @@ def approx_distinct_clients_by_month(fact: DataFrame, rsd: float = 0.01) -> Data
 
 def approx_invoice_amount_quantiles(facture: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of invoice gross amount per year."""
-    inv = mart.current_invoices(facture).filter(
+    inv = mart.current_invoices(facture, ["fk_statut", "total_ttc", "datef"]).filter(
         F.col("fk_statut").isin(1, 2) & F.col("total_ttc").isNotNull()
         & safe_date(F.col("datef")).isNotNull())
     q = F.percentile_approx(F.col("total_ttc").cast("double"), [0.5, 0.9, 0.99], accuracy)

@@ -97,7 +97,8 @@ def stream_tickets_mart(spark: SparkSession, root: str) -> DataFrame:
 
 def current_headers_folder(spark: SparkSession, facture: DataFrame, folder: str) -> DataFrame:
     """Materialise the latest version of each invoice header once, for the stream-static join."""
-    mart.current_invoices(facture).write.parquet(folder)
+    mart.current_invoices(facture, ["ref", "fk_soc", "datef", "date_valid", "date_lim_reglement",
+                                    "fk_statut", "paye", "fk_user_author", "entity"]).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
