@@ -115,6 +115,11 @@ def invoice_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_invoice_amount_quantiles(ErpSource(spark, root)["facture"])
 
 
+def invoice_header_line_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = ErpSource(spark, root)
+    return reports.invoice_totals_vs_lines(t["facturedet"], t["facture"])
+
+
 def dialect_differences(spark: SparkSession, root: str, today: dt.date | None = None) -> DataFrame:
     """Where the PostgreSQL and MySQL forms of five views disagree, per column.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhop.functions.dates import month_label, safe_date
+from ledgerhop.operators.versions import distinct_on_key
 from ledgerhop.plans import mart
 
 # Invoice states whose lines count as sales or purchases in the reports.
@@ -279,3 +280,30 @@ def approx_invoice_amount_quantiles(facture: DataFrame, accuracy: int = 10000) -
             .agg(F.count(F.lit(1)).alias("n_factures"), q.alias("q"))
             .select("annee", "n_factures", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# --- reconciliation of headers and lines ----------------------------------------
+
+def invoice_totals_vs_lines(facturedet: DataFrame, facture: DataFrame) -> DataFrame:
+    """Invoices whose header net total differs from the sum of their lines.
+
+    Lines are summed per invoice first (distinct lines, NULL amounts
+    skipped), then joined to the latest version of each header; an invoice
+    without lines counts as a line total of 0.  Only invoices whose two
+    totals differ (NULL header total included) are listed.
+    """
+    lines = (distinct_on_key(facturedet.select("rowid", "fk_facture", "total_ht"), "rowid")
+             .groupBy("fk_facture")
+             .agg(F.count(F.lit(1)).alias("n_lignes"),
+                  F.coalesce(F.sum("total_ht"), F.lit(0)).cast("decimal(28,4)").alias("total_lignes")))
+    heads = mart.current_invoices(facture, ["ref", "fk_soc", "fk_statut", "total_ht"])
+    j = heads.join(lines, heads["rowid"] == lines["fk_facture"], "left")
+    total_lines = F.coalesce(F.col("total_lignes"), F.lit(0).cast("decimal(28,4)"))
+    return (j.select(F.col("rowid").alias("facture_id"), F.col("ref").alias("ref_facture"),
+                     F.col("fk_soc").alias("client_id"), F.col("fk_statut").alias("statut"),
+                     F.col("total_ht").alias("total_entete"),
+                     total_lines.alias("total_lignes"),
+                     F.coalesce(F.col("n_lignes"), F.lit(0)).cast("bigint").alias("n_lignes"),
+                     (F.col("total_ht") - total_lines).cast("decimal(29,4)").alias("ecart"))
+            .filter(~F.col("total_entete").eqNullSafe(F.col("total_lignes"))))
+

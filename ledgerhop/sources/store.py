@@ -126,8 +126,12 @@ class VersionStore:
     def is_sealed(self, version: str) -> bool:
         return self.files.exists(f"{self.version_folder(version)}/_MANIFEST.json")
 
+    def _read(self, where) -> DataFrame:
+        """A table stored in one folder, or in several folders of the same schema."""
+        return self.spark.read.parquet(*where) if isinstance(where, list) else self.spark.read.parquet(where)
+
     def tables(self, version: str) -> dict[str, DataFrame]:
-        return {n: self.spark.read.parquet(p) for n, p in sorted(self.manifest(version)["tables"].items())}
+        return {n: self._read(p) for n, p in sorted(self.manifest(version)["tables"].items())}
 
     # --- the current pointer -----------------------------------------------
 
@@ -170,7 +174,7 @@ class VersionStore:
         cur = self.current()
         if cur is None:
             raise ValueError("nothing has been published")
-        return self.spark.read.parquet(self.manifest(cur)["tables"][name])
+        return self._read(self.manifest(cur)["tables"][name])
 
     def current_tables(self) -> dict[str, DataFrame]:
         cur = self.current()

@@ -7,9 +7,10 @@ are written in one of two ways:
 * append to a Parquet file sink, whose commit log makes each micro-batch
   land exactly once (the sales fact, with repeated lines removed by a
   streaming deduplication on the line key);
-* ``foreachBatch`` merges into a versioned table, where each batch is
-  upserted by key with the latest change winning, so replaying a batch
-  after a restart changes nothing (tickets, invoice headers, daily totals).
+* ``foreachBatch`` merges into a versioned table stored in key buckets,
+  where each batch is upserted by key with the latest change winning and
+  only the buckets it changes are rewritten, so replaying a batch after a
+  restart changes nothing (tickets, invoice headers, daily totals).
 
 Lookups (third parties, users, current invoice headers) are static inputs
 of a stream-static join; the current headers are materialised once per
@@ -26,7 +27,8 @@ from ledgerhop.plans import mart
 from ledgerhop.plans.migrate import merge_versions
 from ledgerhop.session import new_run_folder
 from ledgerhop.sources.erp import ErpSource
-from ledgerhop.sources.store import HadoopFiles, VersionStore
+from ledgerhop.operators.versions import latest_version
+from ledgerhop.sources.store import HadoopFiles, VersionStore, new_version_id
 from ledgerhop.sources.tables import table_path
 
 
@@ -47,25 +49,81 @@ def _run(writer, available_now: bool = True):
 
 
 BATCH_COLUMN = "_batch"
+BUCKET_COLUMN = "_bucket"
 
 
-def _upsert_into(store: VersionStore, name: str, key: str, order: str | None = None):
-    """A ``foreachBatch`` function that merges each batch into the current table by key.
+class BucketedUpsert:
+    """A ``foreachBatch`` upsert into a versioned table stored in key buckets.
 
-    Rows with the larger ``order`` value win; without one, rows of the later
-    batch win (the batch number is kept in a ``_batch`` column).  The batch
-    is cached while it is merged, so its rows are computed once.
+    Rows go to one of ``n_buckets`` buckets by a hash of their key, and each
+    version's manifest lists the folders of every bucket.  For each batch:
+
+    * the keys of the batch are looked up in the buckets it touches, reading
+      only the key column;
+    * rows of buckets where no key exists yet are written as one new folder
+      that is added to those buckets, so inserts never rewrite stored rows;
+    * only buckets holding a key the batch changes are read whole, merged
+      (the larger ``order`` value wins; without one the later batch wins) and
+      written afresh;
+    * a bucket that has gathered ``compact_after`` folders is merged into one.
+
+    A batch replayed after a restart finds its keys present and merges them
+    again, which changes nothing.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if order else batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+
+    def __init__(self, store: VersionStore, name: str, key: str, order: str | None = None,
+                 n_buckets: int = 64, compact_after: int = 16):
+        self.store, self.name, self.key, self.order = store, name, key, order
+        self.n_buckets, self.compact_after = n_buckets, compact_after
+
+    def _state(self) -> tuple[dict[str, list[str]], list[str] | None]:
+        """Bucket folders of the current version and the table's column order."""
+        cur = self.store.current()
+        if cur is None:
+            return {}, None
+        man = self.store.manifest(cur)
+        return dict(man.get("buckets", {})), man.get("columns")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        order = self.order or BATCH_COLUMN
+        rows = batch if self.order else batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        buckets, columns = self._state()
+        columns = columns or rows.columns
+        rows = rows.select(*columns).withColumn(
+            BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)))
         rows = rows.persist()
         try:
-            current = store.read_current(name) if store.current() is not None else rows.limit(0)
-            merged = merge_versions(current, rows, key, order or BATCH_COLUMN)
-            store.point_to(store.stage({name: merged}, extra={"batch_id": batch_id}))
+            touched = sorted(r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect())
+            stored = [p for b in touched for p in buckets.get(str(b), [])]
+            hit = set()
+            if stored:
+                keys = spark.read.parquet(*stored).select(self.key).distinct()
+                hit = {r[0] for r in rows.join(keys, self.key, "left_semi")
+                       .select(BUCKET_COLUMN).distinct().collect()}
+            full = {b for b in touched if b in hit or len(buckets.get(str(b), [])) + 1 > self.compact_after}
+            folder = f"{self.store.version_folder(new_version_id())}-{self.name}"
+            fresh = rows.filter(~F.col(BUCKET_COLUMN).isin(*full)) if full else rows
+            parts = [latest_version(fresh, self.key, order).select(*columns, BUCKET_COLUMN)]
+            old = [p for b in sorted(full) for p in buckets.get(str(b), [])]
+            if full:
+                mine = rows.filter(F.col(BUCKET_COLUMN).isin(*full)).drop(BUCKET_COLUMN)
+                current = spark.read.parquet(*old).select(*columns) if old else mine.limit(0)
+                merged = merge_versions(current, mine, self.key, order).select(*columns)
+                parts.append(merged.withColumn(BUCKET_COLUMN,
+                                               F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets))))
+            out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            out.write.partitionBy(BUCKET_COLUMN).parquet(folder)
+            for b in touched:
+                leaf = f"{folder}/{BUCKET_COLUMN}={b}"
+                buckets[str(b)] = [leaf] if b in full else buckets.get(str(b), []) + [leaf]
+            folders = [p for b in sorted(buckets, key=int) for p in buckets[b]]
+            version = new_version_id()
+            self.store.seal(version, {self.name: folders},
+                            {"buckets": buckets, "columns": columns, "batch_id": batch_id})
+            self.store.point_to(version)
         finally:
             rows.unpersist()
-    return apply
 
 
 # --- tickets ------------------------------------------------------------------
@@ -82,7 +140,7 @@ def maintain_ticket_mart(spark: SparkSession, ticket_path: str, societe: DataFra
     rows = mart.ticket_rows(tickets, societe, user).select(*mart.ticket_columns(), F.col("tms").alias("_tms"))
     store = VersionStore(spark, target_root)
     _run(rows.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert_into(store, "tickets", "ticket_id", "_tms")))
+         .foreachBatch(BucketedUpsert(store, "tickets", "ticket_id", "_tms")))
     return store.read_current("tickets").drop("_tms")
 
 
@@ -144,7 +202,7 @@ def maintain_daily_sales(spark: SparkSession, lines_path: str, headers: DataFram
         F.coalesce(F.sum("total_ht"), F.lit(0)).cast("decimal(28,4)").alias("montant_ht"))
     store = VersionStore(spark, target_root)
     _run(daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert_into(store, "daily", "jour")))
+         .foreachBatch(BucketedUpsert(store, "daily", "jour", n_buckets=8)))
     return store.read_current("daily").drop(BATCH_COLUMN)
 
 
@@ -163,7 +221,7 @@ def apply_invoice_changes(spark: SparkSession, facture_path: str, target_root: s
     changes = stream_table(spark, facture_path)
     store = VersionStore(spark, target_root)
     _run(changes.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert_into(store, "llx_facture", "rowid", "tms")))
+         .foreachBatch(BucketedUpsert(store, "llx_facture", "rowid", "tms")))
     return store.read_current("llx_facture")
 
 

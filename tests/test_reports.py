@@ -22,6 +22,7 @@ REPORT_JOBS = {
     "purchases_by_supplier_month": report_jobs.supplier_purchases_by_month,
     "product_sales_vs_purchases": report_jobs.product_sold_and_bought,
     "sales_by_weekday": report_jobs.weekday_sales,
+    "invoice_totals_vs_lines": report_jobs.invoice_header_line_gaps,
 }
 
 
@@ -31,7 +32,7 @@ def test_report_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["sales_by_month", "ticket_backlog_by_month", "revenue_by_country",
-                                  "top_clients_by_revenue"])
+                                  "top_clients_by_revenue", "invoice_totals_vs_lines"])
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(REPORT_JOBS[name](spark, odd), sqltext.statement(name), odd)
 

@@ -71,3 +71,23 @@ def test_single_file_tables_stream(spark, sf001, tmp_path):
     out = streaming.apply_invoice_changes(spark, table_path(sf001, "llx_facture"),
                                           str(tmp_path / "t"), str(tmp_path / "c"))
     assert_same_rows(out, sqltext.statement("stream_invoice_upsert"), sf001)
+
+
+def test_bucketed_upsert_appends_inserts_and_rewrites_only_changed_buckets(spark, tmp_path):
+    from ledgerhop.sources.store import VersionStore
+    store = VersionStore(spark, str(tmp_path / "store"))
+    upsert = streaming.BucketedUpsert(store, "t", "k", "v", n_buckets=4, compact_after=3)
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "k bigint, v bigint, x string")
+
+    upsert(batch([(k, 1, "a") for k in range(40)]), 0)
+    first = store.manifest(store.current())["buckets"]
+    upsert(batch([(k, 1, "b") for k in range(40, 80)]), 1)        # new keys only: files added, none rewritten
+    second = store.manifest(store.current())["buckets"]
+    assert all(second[b][:len(first[b])] == first[b] for b in first)
+    upsert(batch([(3, 2, "c"), (3, 0, "old")]), 2)                # one key changed twice in one batch
+    upsert(batch([(3, 2, "c")]), 3)                                # replay
+    out = {r["k"]: (r["v"], r["x"]) for r in store.read_current("t").collect()}
+    assert len(out) == 80 and out[3] == (2, "c") and out[50] == (1, "b")
+    assert all(len(v) <= 3 for v in store.manifest(store.current())["buckets"].values())
