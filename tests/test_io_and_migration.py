@@ -31,6 +31,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["extract_ranges", "write_table", "upsert_invoice_versions", "export_table_set",
+                                  "verify_migration",
                                   "migrate_postgres_to_mysql"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(JOBS[name](spark, odd), sqltext.statement(name), odd)
