@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 from ledgerhop.functions.dates import MYSQL
 from ledgerhop.operators import audit, conform
-from ledgerhop.operators.defaults import default_rules_mysql, fill_omitted
-from ledgerhop.operators.typemap import mysql_to_pg_types, table_types
+from ledgerhop.operators.defaults import default_rules_mysql, default_rules_pg, fill_omitted
+from ledgerhop.operators.typemap import mysql_to_pg_types, pg_spark_types, table_types
 from ledgerhop.operators.versions import latest_version
 from ledgerhop.plans import io_jobs
 from ledgerhop.plans.copies import key_preserving_copy, load_each_key_once
@@ -325,19 +325,25 @@ def export_source(spark: SparkSession, root: str) -> DataFrame:
 
 # --- defaults for omitted columns ---------------------------------------------------
 
-def load_with_defaults(df: DataFrame, table: str, catalogue: DataFrame, now: dt.datetime) -> DataFrame:
+def load_with_defaults(df: DataFrame, table: str, catalogue: DataFrame, now: dt.datetime,
+                       source_dialect: str = MYSQL) -> DataFrame:
     """Rows of ``table`` loaded into its full catalogue schema, omitted columns defaulted.
 
-    The target types are the PostgreSQL-side Spark types of the MySQL
-    catalogue and the defaults its translated MySQL defaults.
+    From a MySQL source the target takes the PostgreSQL-side Spark types and
+    the translated MySQL defaults; from a PostgreSQL source, the MySQL-side
+    types and the translated PostgreSQL defaults.
     """
     cat = catalogue.filter(F.col("table_name") == table)
-    types = table_types(mysql_to_pg_types(cat), table)
-    order = [r[0] for r in cat.filter(F.col("source_dialect") == MYSQL)
+    if source_dialect == MYSQL:
+        types = table_types(mysql_to_pg_types(cat), table)
+        defaults = {r["column_name"]: r["default_sql"] for r in default_rules_mysql(cat).collect()}
+    else:
+        types = table_types(pg_spark_types(cat), table)
+        defaults = {r["column_name"]: r["value"] for r in default_rules_pg(cat).collect()}
+    order = [r[0] for r in cat.filter(F.col("source_dialect") == source_dialect)
              .orderBy("ordinal_position").select("column_name").collect()]
     target = T.StructType([T.StructField(c, T._parse_datatype_string(types[c])) for c in order if c in types])
-    defaults = {r["column_name"]: r["default_sql"] for r in default_rules_mysql(cat).collect()}
-    return fill_omitted(df, target, defaults, now)
+    return fill_omitted(df, target, defaults, now, quoted=source_dialect == MYSQL)
 
 
 def defaults_report(spark: SparkSession, tables: dict[str, DataFrame], catalogue: DataFrame,

@@ -262,3 +262,28 @@ def test_ticket_backlog_counts(spark):
     assert out["2018-02"] == (0, 1, 2)
     assert out["2018-03"] == (0, 1, 1)
     assert out["2026-12"] == (0, 0, 1)
+
+
+def test_omitted_columns_take_translated_defaults(spark):
+    from ledgerhop.plans.migrate import load_with_defaults
+    cat = spark.createDataFrame(
+        [(d, "t", "rowid", 1, "bigint", None, "auto_increment" if d == "mysql" else "", "NO")
+         for d in ("mysql", "postgres")]
+        + [("mysql", "t", "flag", 2, "tinyint", "1.9", "", "YES"),
+           ("mysql", "t", "note", 3, "varchar", "l'eau", "", "YES"),
+           ("mysql", "t", "at", 4, "datetime", "CURRENT_TIMESTAMP(6)", "", "YES"),
+           ("postgres", "t", "flag", 2, "boolean", "false", "", "YES"),
+           ("postgres", "t", "note", 3, "character varying", "'l''eau'::text", "", "YES"),
+           ("postgres", "t", "at", 4, "timestamp without time zone", "now()", "", "YES")],
+        "source_dialect string, table_name string, column_name string, ordinal_position int, data_type string, "
+        "column_default string, extra string, is_nullable string")
+    cat = cat.withColumn("numeric_precision", F.lit(None).cast("int")).withColumn(
+        "numeric_scale", F.lit(None).cast("int")).withColumn("character_maximum_length", F.lit(None).cast("bigint"))
+    now = dt.datetime(2026, 6, 30, 12)
+    rows = spark.createDataFrame([(1,), (2,)], "rowid bigint")
+    my = load_with_defaults(rows, "t", cat, now, "mysql").collect()
+    pg = load_with_defaults(rows, "t", cat, now, "postgres").collect()
+    assert [tuple(r) for r in my] == [(1, 1, "l'eau", now), (2, 1, "l'eau", now)]
+    assert [tuple(r) for r in pg] == [(1, 0, "l'eau", now), (2, 0, "l'eau", now)]
+    kept = spark.createDataFrame([(3, None)], "rowid bigint, note string")
+    assert load_with_defaults(kept, "t", cat, now, "mysql").first()["note"] is None
