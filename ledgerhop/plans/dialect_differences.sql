@@ -1,0 +1,86 @@
+-- Rows where the PostgreSQL and MySQL forms of five views differ, per view and column.
+WITH d_dim_client AS (
+    SELECT count(*) FILTER (WHERE p.nom_client IS DISTINCT FROM m.nom_client) AS nom_client,
+           count(*) FILTER (WHERE p.alias_client IS DISTINCT FROM m.alias_client) AS alias_client,
+           count(*) FILTER (WHERE p.code_client IS DISTINCT FROM m.code_client) AS code_client,
+           count(*) FILTER (WHERE p.adresse IS DISTINCT FROM m.adresse) AS adresse,
+           count(*) FILTER (WHERE p.code_postal IS DISTINCT FROM m.code_postal) AS code_postal,
+           count(*) FILTER (WHERE p.ville IS DISTINCT FROM m.ville) AS ville,
+           count(*) FILTER (WHERE p.pays IS DISTINCT FROM m.pays) AS pays,
+           count(*) FILTER (WHERE p.code_pays IS DISTINCT FROM m.code_pays) AS code_pays,
+           count(*) FILTER (WHERE p.telephone IS DISTINCT FROM m.telephone) AS telephone,
+           count(*) FILTER (WHERE p.email IS DISTINCT FROM m.email) AS email,
+           count(*) FILTER (WHERE p.tva_intra IS DISTINCT FROM m.tva_intra) AS tva_intra,
+           count(*) FILTER (WHERE p.statut IS DISTINCT FROM m.statut) AS statut,
+           count(*) FILTER (WHERE p.type_client IS DISTINCT FROM m.type_client) AS type_client,
+           count(*) FILTER (WHERE p.date_creation IS DISTINCT FROM m.date_creation) AS date_creation
+    FROM @dim_client@ p JOIN @dim_client_mysql@ m ON p.client_id = m.client_id
+),
+d_fact_ventes AS (
+    SELECT count(*) FILTER (WHERE p.facture_id IS DISTINCT FROM m.facture_id) AS facture_id,
+           count(*) FILTER (WHERE p.ref_facture IS DISTINCT FROM m.ref_facture) AS ref_facture,
+           count(*) FILTER (WHERE p.client_id IS DISTINCT FROM m.client_id) AS client_id,
+           count(*) FILTER (WHERE p.produit_id IS DISTINCT FROM m.produit_id) AS produit_id,
+           count(*) FILTER (WHERE p.date_facture IS DISTINCT FROM m.date_facture) AS date_facture,
+           count(*) FILTER (WHERE p.date_validation IS DISTINCT FROM m.date_validation) AS date_validation,
+           count(*) FILTER (WHERE p.date_echeance IS DISTINCT FROM m.date_echeance) AS date_echeance,
+           count(*) FILTER (WHERE p.statut_facture IS DISTINCT FROM m.statut_facture) AS statut_facture,
+           count(*) FILTER (WHERE p.statut_paiement IS DISTINCT FROM m.statut_paiement) AS statut_paiement,
+           count(*) FILTER (WHERE p.quantite IS DISTINCT FROM m.quantite) AS quantite,
+           count(*) FILTER (WHERE p.prix_unitaire_ht IS DISTINCT FROM m.prix_unitaire_ht) AS prix_unitaire_ht,
+           count(*) FILTER (WHERE p.taux_tva IS DISTINCT FROM m.taux_tva) AS taux_tva,
+           count(*) FILTER (WHERE p.montant_ht IS DISTINCT FROM m.montant_ht) AS montant_ht,
+           count(*) FILTER (WHERE p.montant_tva IS DISTINCT FROM m.montant_tva) AS montant_tva,
+           count(*) FILTER (WHERE p.montant_ttc IS DISTINCT FROM m.montant_ttc) AS montant_ttc,
+           count(*) FILTER (WHERE p.prix_achat_ht IS DISTINCT FROM m.prix_achat_ht) AS prix_achat_ht,
+           count(*) FILTER (WHERE p.marge_brute IS DISTINCT FROM m.marge_brute) AS marge_brute,
+           count(*) FILTER (WHERE p.nom_commercial IS DISTINCT FROM m.nom_commercial) AS nom_commercial,
+           count(*) FILTER (WHERE p.entite IS DISTINCT FROM m.entite) AS entite
+    FROM @fact_ventes@ p JOIN @fact_ventes_mysql@ m ON p.ligne_id = m.ligne_id
+),
+d_proposals AS (
+    SELECT count(*) FILTER (WHERE p.ref_propal IS DISTINCT FROM m.ref_propal) AS ref_propal,
+           count(*) FILTER (WHERE p.client_id IS DISTINCT FROM m.client_id) AS client_id,
+           count(*) FILTER (WHERE p.date_propal IS DISTINCT FROM m.date_propal) AS date_propal,
+           count(*) FILTER (WHERE p.date_expiration IS DISTINCT FROM m.date_expiration) AS date_expiration,
+           count(*) FILTER (WHERE p.statut_propal IS DISTINCT FROM m.statut_propal) AS statut_propal,
+           count(*) FILTER (WHERE p.montant_ht IS DISTINCT FROM m.montant_ht) AS montant_ht,
+           count(*) FILTER (WHERE p.montant_ttc IS DISTINCT FROM m.montant_ttc) AS montant_ttc,
+           count(*) FILTER (WHERE p.est_gagnee IS DISTINCT FROM m.est_gagnee) AS est_gagnee,
+           count(*) FILTER (WHERE p.est_perdue IS DISTINCT FROM m.est_perdue) AS est_perdue,
+           count(*) FILTER (WHERE p.est_en_cours IS DISTINCT FROM m.est_en_cours) AS est_en_cours,
+           count(*) FILTER (WHERE p.nom_commercial IS DISTINCT FROM m.nom_commercial) AS nom_commercial,
+           count(*) FILTER (WHERE p.entite IS DISTINCT FROM m.entite) AS entite
+    FROM @proposals@ p JOIN @proposals_mysql@ m ON p.propal_id = m.propal_id
+),
+d_tickets AS (
+    SELECT count(*) FILTER (WHERE p.ref_ticket IS DISTINCT FROM m.ref_ticket) AS ref_ticket,
+           count(*) FILTER (WHERE p.sujet IS DISTINCT FROM m.sujet) AS sujet,
+           count(*) FILTER (WHERE p.type_ticket IS DISTINCT FROM m.type_ticket) AS type_ticket,
+           count(*) FILTER (WHERE p.priorite IS DISTINCT FROM m.priorite) AS priorite,
+           count(*) FILTER (WHERE p.statut_ticket IS DISTINCT FROM m.statut_ticket) AS statut_ticket,
+           count(*) FILTER (WHERE p.est_resolu IS DISTINCT FROM m.est_resolu) AS est_resolu,
+           count(*) FILTER (WHERE p.est_ouvert IS DISTINCT FROM m.est_ouvert) AS est_ouvert,
+           count(*) FILTER (WHERE p.client_id IS DISTINCT FROM m.client_id) AS client_id,
+           count(*) FILTER (WHERE p.nom_client IS DISTINCT FROM m.nom_client) AS nom_client,
+           count(*) FILTER (WHERE p.id_assignee IS DISTINCT FROM m.id_assignee) AS id_assignee,
+           count(*) FILTER (WHERE p.nom_assignee IS DISTINCT FROM m.nom_assignee) AS nom_assignee,
+           count(*) FILTER (WHERE p.date_creation IS DISTINCT FROM m.date_creation) AS date_creation,
+           count(*) FILTER (WHERE p.date_cloture IS DISTINCT FROM m.date_cloture) AS date_cloture,
+           count(*) FILTER (WHERE p.mois_creation IS DISTINCT FROM m.mois_creation) AS mois_creation,
+           count(*) FILTER (WHERE p.delai_resolution_jours IS DISTINCT FROM m.delai_resolution_jours) AS delai_resolution_jours,
+           count(*) FILTER (WHERE p.entite IS DISTINCT FROM m.entite) AS entite
+    FROM @tickets@ p JOIN @tickets_mysql@ m ON p.ticket_id = m.ticket_id
+),
+d_dim_date AS (
+    SELECT count(*) FILTER (WHERE weekofyear(d) <> CAST(floor((dayofyear(d) + 7 - (dayofweek(d) + 1)) / 7) AS INTEGER)) AS semaine_annee
+    FROM (SELECT CAST(x AS DATE) AS d FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) r(x)) c
+)
+SELECT view_name, column_name, CAST(n AS BIGINT) AS n_rows_differing FROM (
+SELECT 'dim_client', 'nom_client', nom_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'alias_client', alias_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'code_client', code_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'adresse', adresse FROM d_dim_client UNION ALL SELECT 'dim_client', 'code_postal', code_postal FROM d_dim_client UNION ALL SELECT 'dim_client', 'ville', ville FROM d_dim_client UNION ALL SELECT 'dim_client', 'pays', pays FROM d_dim_client UNION ALL SELECT 'dim_client', 'code_pays', code_pays FROM d_dim_client UNION ALL SELECT 'dim_client', 'telephone', telephone FROM d_dim_client UNION ALL SELECT 'dim_client', 'email', email FROM d_dim_client UNION ALL SELECT 'dim_client', 'tva_intra', tva_intra FROM d_dim_client UNION ALL SELECT 'dim_client', 'statut', statut FROM d_dim_client UNION ALL SELECT 'dim_client', 'type_client', type_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'date_creation', date_creation FROM d_dim_client
+UNION ALL SELECT 'fact_ventes', 'facture_id', facture_id FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'ref_facture', ref_facture FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'client_id', client_id FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'produit_id', produit_id FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'date_facture', date_facture FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'date_validation', date_validation FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'date_echeance', date_echeance FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'statut_facture', statut_facture FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'statut_paiement', statut_paiement FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'quantite', quantite FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'prix_unitaire_ht', prix_unitaire_ht FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'taux_tva', taux_tva FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'montant_ht', montant_ht FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'montant_tva', montant_tva FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'montant_ttc', montant_ttc FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'prix_achat_ht', prix_achat_ht FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'marge_brute', marge_brute FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'nom_commercial', nom_commercial FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'entite', entite FROM d_fact_ventes
+UNION ALL SELECT 'proposals', 'ref_propal', ref_propal FROM d_proposals UNION ALL SELECT 'proposals', 'client_id', client_id FROM d_proposals UNION ALL SELECT 'proposals', 'date_propal', date_propal FROM d_proposals UNION ALL SELECT 'proposals', 'date_expiration', date_expiration FROM d_proposals UNION ALL SELECT 'proposals', 'statut_propal', statut_propal FROM d_proposals UNION ALL SELECT 'proposals', 'montant_ht', montant_ht FROM d_proposals UNION ALL SELECT 'proposals', 'montant_ttc', montant_ttc FROM d_proposals UNION ALL SELECT 'proposals', 'est_gagnee', est_gagnee FROM d_proposals UNION ALL SELECT 'proposals', 'est_perdue', est_perdue FROM d_proposals UNION ALL SELECT 'proposals', 'est_en_cours', est_en_cours FROM d_proposals UNION ALL SELECT 'proposals', 'nom_commercial', nom_commercial FROM d_proposals UNION ALL SELECT 'proposals', 'entite', entite FROM d_proposals
+UNION ALL SELECT 'tickets', 'ref_ticket', ref_ticket FROM d_tickets UNION ALL SELECT 'tickets', 'sujet', sujet FROM d_tickets UNION ALL SELECT 'tickets', 'type_ticket', type_ticket FROM d_tickets UNION ALL SELECT 'tickets', 'priorite', priorite FROM d_tickets UNION ALL SELECT 'tickets', 'statut_ticket', statut_ticket FROM d_tickets UNION ALL SELECT 'tickets', 'est_resolu', est_resolu FROM d_tickets UNION ALL SELECT 'tickets', 'est_ouvert', est_ouvert FROM d_tickets UNION ALL SELECT 'tickets', 'client_id', client_id FROM d_tickets UNION ALL SELECT 'tickets', 'nom_client', nom_client FROM d_tickets UNION ALL SELECT 'tickets', 'id_assignee', id_assignee FROM d_tickets UNION ALL SELECT 'tickets', 'nom_assignee', nom_assignee FROM d_tickets UNION ALL SELECT 'tickets', 'date_creation', date_creation FROM d_tickets UNION ALL SELECT 'tickets', 'date_cloture', date_cloture FROM d_tickets UNION ALL SELECT 'tickets', 'mois_creation', mois_creation FROM d_tickets UNION ALL SELECT 'tickets', 'delai_resolution_jours', delai_resolution_jours FROM d_tickets UNION ALL SELECT 'tickets', 'entite', entite FROM d_tickets
+UNION ALL SELECT 'dim_date', 'semaine_annee', semaine_annee FROM d_dim_date
+) u(view_name, column_name, n)
+WHERE n > 0
