@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhop.operators.conform import dedupe_on_key
-from ledgerhop.session import new_run_folder
+from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.tables import read_table
 
 
@@ -19,8 +19,8 @@ def load_each_key_once(tables: dict[str, DataFrame], key: str = "rowid") -> dict
 
 
 def write_table_set(tables: dict[str, DataFrame], folder: str, compression: str = "snappy") -> None:
-    for name, df in sorted(tables.items()):
-        df.write.option("compression", compression).parquet(f"{folder}/{name}.parquet")
+    for_each_table(lambda item: item[1].write.option("compression", compression)
+                   .parquet(f"{folder}/{item[0]}.parquet"), sorted(tables.items()))
 
 
 def read_table_set(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:

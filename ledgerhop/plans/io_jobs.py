@@ -19,7 +19,7 @@ from ledgerhop.operators.defaults import default_rules_mysql, default_rules_pg
 from ledgerhop.operators.typemap import mysql_to_pg_types, pg_spark_types, table_types
 from ledgerhop.plans import mart
 from ledgerhop.plans.conform_jobs import catalogue_rows
-from ledgerhop.session import new_run_folder
+from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.erp import ErpSource
 from ledgerhop.sources.ranges import extract_ranges
 from ledgerhop.sources.store import HadoopFiles, VersionStore, counts_of, new_version_id
@@ -102,7 +102,9 @@ def take_snapshot(spark: SparkSession, tables: dict[str, DataFrame], snapshot_ro
     files = HadoopFiles(spark)
     stamp = new_version_id()
     folder = f"{snapshot_root.rstrip('/')}/{stamp}"
-    written = {n: written_with_count(df, f"{folder}/{n}.parquet", compression) for n, df in sorted(tables.items())}
+    items = sorted(tables.items())
+    counts = for_each_table(lambda item: written_with_count(item[1], f"{folder}/{item[0]}.parquet", compression), items)
+    written = {n: c for (n, _), c in zip(items, counts)}
     back = counts_of({n: spark.read.parquet(f"{folder}/{n}.parquet") for n in written})
     complete = bool(back) and all(back[n] == written[n] for n in written) and sum(back.values()) > 0
     info = {"snapshot": stamp, "folder": folder, "complete": complete, "tables": back, "written": written}
@@ -166,10 +168,10 @@ def publish_source(spark: SparkSession, root: str) -> DataFrame:
 
 def load_report(spark: SparkSession, tables: dict[str, DataFrame], sink_root: str) -> DataFrame:
     """Rows written per table during a copy, plus a TOTAL row that fails when it is 0."""
-    rows = []
-    for name, df in sorted(tables.items()):
-        n = written_with_count(df, f"{sink_root.rstrip('/')}/{name}.parquet")
-        rows.append((name, n, "ok" if n > 0 else "empty"))
+    items = sorted(tables.items())
+    counts = for_each_table(lambda item: written_with_count(item[1], f"{sink_root.rstrip('/')}/{item[0]}.parquet"),
+                            items)
+    rows = [(name, n, "ok" if n > 0 else "empty") for (name, _), n in zip(items, counts)]
     total = sum(n for _, n, _ in rows)
     rows.append(("TOTAL", total, "ok" if total > 0 else "failed"))
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
@@ -222,12 +224,11 @@ def copy_mysql_to_pg(spark: SparkSession, tables: dict[str, DataFrame], catalogu
     """
     store = VersionStore(spark, target_root)
     version = new_version_id()
-    folders, stats, rows = {}, {}, []
-    for name, df in sorted(conform_mysql_to_pg(tables, catalogue).items()):
-        folder = f"{store.version_folder(version)}/{name}.parquet"
-        stats[name] = observed_write(df, folder)
-        folders[name] = folder
-        rows.append((name, stats[name]["rows"], len(df.columns)))
+    items = sorted(conform_mysql_to_pg(tables, catalogue).items())
+    folders = {name: f"{store.version_folder(version)}/{name}.parquet" for name, _ in items}
+    observed = for_each_table(lambda item: observed_write(item[1], folders[item[0]]), items)
+    stats = {name: s for (name, _), s in zip(items, observed)}
+    rows = [(name, stats[name]["rows"], len(df.columns)) for name, df in items]
     if sum(r[1] for r in rows) == 0:
         raise RuntimeError("the copy wrote no rows")
     store.seal(version, folders, {"statistics": stats})
@@ -269,16 +270,22 @@ def copy_pg_to_mysql(spark: SparkSession, tables: dict[str, DataFrame], catalogu
     version = new_version_id()
     defaults = defaults_by_table(default_rules_pg(catalogue), "value")
     read = counts_of(tables)
-    rows, folders = [], {}
-    for name, df in sorted(tables.items()):
+    def copy_one(item):
+        name, df = item
         try:
             out = with_defaults_metadata(conform_pg_to_mysql(df, catalogue, name), defaults.get(name, {}))
             folder = f"{store.version_folder(version)}/{name}.parquet"
-            written = written_with_count(out, folder)
-            folders[name] = folder
-            rows.append((name, read[name], written, "ok"))
+            return name, folder, written_with_count(out, folder)
         except Exception:  # a failed table is reported and does not stop the others
+            return name, None, None
+
+    rows, folders = [], {}
+    for name, folder, written in for_each_table(copy_one, sorted(tables.items())):
+        if folder is None:
             rows.append((name, read[name], 0, "failed"))
+        else:
+            folders[name] = folder
+            rows.append((name, read[name], written, "ok"))
     store.seal(version, folders)
     report = spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint, status string")
     return report, version
@@ -317,15 +324,18 @@ def build_mart(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
     Each built view is written to ``<out_root>/v_bi_<name>.parquet`` and
     registered as a temporary view of the same name.
     """
-    rows = []
-    for name, build in _view_builders(spark, tables, prefix, dialect, today).items():
+    def build_one(item):
+        name, build = item
         view = f"v_bi_{name}"
         try:
-            n = written_with_count(build(), f"{out_root.rstrip('/')}/{view}.parquet")
-            spark.read.parquet(f"{out_root.rstrip('/')}/{view}.parquet").createOrReplaceTempView(view)
-            rows.append((view, n, "ok"))
+            return view, written_with_count(build(), f"{out_root.rstrip('/')}/{view}.parquet"), "ok"
         except Exception:  # a view that cannot be built is reported and skipped
-            rows.append((view, None, "failed"))
+            return view, None, "failed"
+
+    rows = for_each_table(build_one, list(_view_builders(spark, tables, prefix, dialect, today).items()))
+    for view, _, status in rows:
+        if status == "ok":
+            spark.read.parquet(f"{out_root.rstrip('/')}/{view}.parquet").createOrReplaceTempView(view)
     return spark.createDataFrame(rows, "view_name string, n_rows bigint, status string")
 
 

@@ -32,7 +32,7 @@ from ledgerhop.operators.typemap import mysql_to_pg_types, pg_spark_types, table
 from ledgerhop.operators.versions import latest_version
 from ledgerhop.plans import io_jobs
 from ledgerhop.plans.copies import key_preserving_copy, load_each_key_once
-from ledgerhop.session import new_run_folder
+from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.erp import ErpSource
 from ledgerhop.sources.store import HadoopFiles, VersionStore, counts_of, new_version_id
 from ledgerhop.sources.tables import DEFAULT_PREFIX, erp_table_set, load_table_set
@@ -85,15 +85,11 @@ class MigrationRun:
     def copy(self, conformed: dict[str, DataFrame], max_tables: int | None) -> bool:
         """Write the tables not yet done; stop after ``max_tables``.  True when all are done."""
         finished = self.done()
-        written = 0
-        for name, df in sorted(conformed.items()):
-            if name in finished:
-                continue
-            if max_tables is not None and written >= max_tables:
-                return False
-            self.mark_done(name, self.store.write_table(self.run_id, name, df))
-            written += 1
-        return True
+        todo = [(n, df) for n, df in sorted(conformed.items()) if n not in finished]
+        batch = todo if max_tables is None else todo[:max_tables]
+        for_each_table(lambda item: self.mark_done(item[0], self.store.write_table(self.run_id, item[0], item[1])),
+                       batch)
+        return len(batch) == len(todo)
 
 
 def _finish(run: MigrationRun, source_counts: dict[str, int], floor_at_one: bool,
@@ -146,16 +142,19 @@ def migrate_postgres_to_mysql(spark: SparkSession, source_root: str, store_root:
     run = MigrationRun(spark, store_root, run_id or new_version_id())
     cat = ErpSource(spark, source_root).catalogue()
     snap, counts, ok = run.snapshot(load_table_set(spark, source_root, prefix))
-    failed = set()
     defaults = io_jobs.defaults_by_table(io_jobs.default_rules_pg(cat), "value")
-    for name, df in sorted(snap.items()):
-        if name in run.done():
-            continue
+    finished = run.done()
+
+    def copy_one(item):
+        name, df = item
         try:
             out = io_jobs.with_defaults_metadata(io_jobs.conform_pg_to_mysql(df, cat, name), defaults.get(name, {}))
             run.mark_done(name, run.store.write_table(run.run_id, name, out))
+            return None
         except Exception:  # a failed table is reported and does not stop the others
-            failed.add(name)
+            return name
+
+    failed = {n for n in for_each_table(copy_one, [i for i in sorted(snap.items()) if i[0] not in finished]) if n}
     return _finish(run, counts, floor_at_one=False, snapshot_ok=ok, failed=failed)
 
 
@@ -301,8 +300,9 @@ def export_table_set(spark: SparkSession, tables: dict[str, DataFrame], catalogu
         declared.setdefault(r[0], []).append(r[1])
     required = audit.required_columns(catalogue, dialect)
     read = counts_of(tables)
-    rows = []
-    for name, df in sorted(tables.items()):
+
+    def export_one(item):
+        name, df = item
         missing = sorted(c for c in declared.get(name, []) if c not in df.columns)
         checks = [F.when(F.col(c).isNull(), F.lit(c)) for c in required.get(name, []) if c in df.columns]
         offending = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
@@ -313,7 +313,9 @@ def export_table_set(spark: SparkSession, tables: dict[str, DataFrame], catalogu
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
         n_clean = io_jobs.written_with_count(clean, f"{out_root}/{name}.parquet")
         n_bad = io_jobs.written_with_count(bad, f"{out_root}/_quarantine/{name}.parquet")
-        rows.append((name, read[name], n_clean, n_bad, missing))
+        return name, read[name], n_clean, n_bad, missing
+
+    rows = for_each_table(export_one, sorted(tables.items()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint, "
                                        "rows_quarantined bigint, missing_columns array<string>")
 

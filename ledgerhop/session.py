@@ -56,3 +56,24 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder name, unique to this run, under the shared work folder."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Tables handled at the same time by jobs that loop over a table set.
+TABLE_CONCURRENCY = 4
+
+
+def for_each_table(fn, items, max_workers: int = TABLE_CONCURRENCY) -> list:
+    """``[fn(item) for item in items]``, with up to ``max_workers`` Spark jobs at once.
+
+    Each call submits its own Spark job from a worker thread, so small tables
+    do not wait for large ones and the cluster stays busy.  Results keep the
+    order of ``items``; the first exception is raised after all calls end.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if max_workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        return [f.result() for f in futures]

@@ -114,7 +114,10 @@ class VersionStore:
               compression: str = "snappy", extra: dict | None = None) -> str:
         """Write a whole table set as a new sealed (not yet current) version."""
         version = version or new_version_id()
-        folders = {n: self.write_table(version, n, df, compression) for n, df in sorted(tables.items())}
+        from ledgerhop.session import for_each_table
+        items = sorted(tables.items())
+        written = for_each_table(lambda item: self.write_table(version, item[0], item[1], compression), items)
+        folders = {n: f for (n, _), f in zip(items, written)}
         self.seal(version, folders, extra)
         return version
 
