@@ -235,10 +235,15 @@ def required_nulls(tables: dict[str, DataFrame], catalogue: DataFrame, dialect:
     return _union(parts, "table_name string, column_name string, n_nulls bigint").filter(F.col("n_nulls") > 0)
 
 
-def approx_distinct_keys(tables: dict[str, DataFrame], key: str = "rowid", rsd: float = 0.005) -> DataFrame:
-    """Exact rows and estimated distinct keys per table (HyperLogLog++), one pass each."""
+def approx_distinct_keys(tables: dict[str, DataFrame], key: str = "rowid", lg_k: int = 16) -> DataFrame:
+    """Exact rows and estimated distinct keys per table, one pass each.
+
+    The estimate is a mergeable HyperLogLog sketch with 2^``lg_k`` buckets
+    (about 0.4% relative error at 16); each task builds a compact binary
+    sketch, so only small sketches cross the shuffle.
+    """
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows"),
-                    F.approx_count_distinct(key, rsd).cast("double").alias("n_keys"))
+                    F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("n_keys"))
              .select(F.lit(name).alias("table_name"), "n_rows", "n_keys")
              for name, df in sorted(tables.items())]
     return _union(parts, "table_name string, n_rows bigint, n_keys double")

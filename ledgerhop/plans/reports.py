@@ -263,11 +263,16 @@ def sales_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 # --- approximate ---------------------------------------------------------------
 
-def approx_distinct_clients_by_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying clients per month (HyperLogLog++ sketch)."""
+def approx_distinct_clients_by_month(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying clients per month.
+
+    A HyperLogLog sketch with 2^``lg_k`` buckets (about 0.8% relative error at
+    14) per month; sketches are built per task and merged, so a month with
+    very many lines never gathers its client ids in one place.
+    """
     return (booked(fact).filter(F.col("date_facture").isNotNull())
             .groupBy(month_label(F.col("date_facture")).alias("annee_mois"))
-            .agg(F.approx_count_distinct("client_id", rsd).cast("double").alias("n_clients")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_k)).cast("double").alias("n_clients")))
 
 
 def approx_invoice_amount_quantiles(facture: DataFrame, accuracy: int = 10000) -> DataFrame:
