@@ -327,25 +327,34 @@ def export_source(spark: SparkSession, root: str) -> DataFrame:
 
 # --- defaults for omitted columns ---------------------------------------------------
 
+def _default_plan(catalogue: DataFrame, source_dialect: str):
+    """Per table: target column order and types, and the translated defaults (one pass each)."""
+    if source_dialect == MYSQL:
+        types, rules, value = mysql_to_pg_types(catalogue), default_rules_mysql(catalogue), "default_sql"
+    else:
+        types, rules, value = pg_spark_types(catalogue), default_rules_pg(catalogue), "value"
+    columns: dict[str, list[tuple[int, str, str]]] = {}
+    for r in types.collect():
+        if r["spark_type"] is not None:
+            columns.setdefault(r["table_name"], []).append((r["ordinal_position"], r["column_name"], r["spark_type"]))
+    defaults: dict[str, dict[str, str | None]] = {}
+    for r in rules.collect():
+        defaults.setdefault(r["table_name"], {})[r["column_name"]] = r[value]
+    targets = {t: T.StructType([T.StructField(c, T._parse_datatype_string(ty)) for _, c, ty in sorted(cols)])
+               for t, cols in columns.items()}
+    return targets, defaults
+
+
 def load_with_defaults(df: DataFrame, table: str, catalogue: DataFrame, now: dt.datetime,
-                       source_dialect: str = MYSQL) -> DataFrame:
+                       source_dialect: str = MYSQL, plan=None) -> DataFrame:
     """Rows of ``table`` loaded into its full catalogue schema, omitted columns defaulted.
 
     From a MySQL source the target takes the PostgreSQL-side Spark types and
     the translated MySQL defaults; from a PostgreSQL source, the MySQL-side
     types and the translated PostgreSQL defaults.
     """
-    cat = catalogue.filter(F.col("table_name") == table)
-    if source_dialect == MYSQL:
-        types = table_types(mysql_to_pg_types(cat), table)
-        defaults = {r["column_name"]: r["default_sql"] for r in default_rules_mysql(cat).collect()}
-    else:
-        types = table_types(pg_spark_types(cat), table)
-        defaults = {r["column_name"]: r["value"] for r in default_rules_pg(cat).collect()}
-    order = [r[0] for r in cat.filter(F.col("source_dialect") == source_dialect)
-             .orderBy("ordinal_position").select("column_name").collect()]
-    target = T.StructType([T.StructField(c, T._parse_datatype_string(types[c])) for c in order if c in types])
-    return fill_omitted(df, target, defaults, now, quoted=source_dialect == MYSQL)
+    targets, defaults = plan or _default_plan(catalogue.filter(F.col("table_name") == table), source_dialect)
+    return fill_omitted(df, targets[table], defaults.get(table, {}), now, quoted=source_dialect == MYSQL)
 
 
 def defaults_report(spark: SparkSession, tables: dict[str, DataFrame], catalogue: DataFrame,
@@ -353,9 +362,10 @@ def defaults_report(spark: SparkSession, tables: dict[str, DataFrame], catalogue
     """Per table and omitted column: the translated default and the rows it filled."""
     rules = {(r["table_name"], r["column_name"]): (r["rule"], r["default_sql"])
              for r in default_rules_mysql(catalogue).collect()}
+    plan = _default_plan(catalogue, MYSQL)
     parts = []
     for name, df in sorted(tables.items()):
-        loaded = load_with_defaults(df, name, catalogue, now)
+        loaded = load_with_defaults(df, name, catalogue, now, MYSQL, plan)
         omitted = [c for c in loaded.columns if c not in df.columns]
         if not omitted:
             continue
