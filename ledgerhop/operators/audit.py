@@ -20,7 +20,7 @@ from ledgerhop.sources.tables import count_rows
 __all__ = [
     "approx_distinct_keys", "compare_rows", "count_rows", "default_coverage", "duplicate_keys",
     "foreign_key_orphans", "foreign_keys", "next_keys", "reconcile_counts", "reconcile_summary",
-    "orphan_rows", "required_columns", "required_nulls", "serial_columns",
+    "duplicate_third_parties", "orphan_rows", "required_columns", "required_nulls", "serial_columns",
 ]
 
 
@@ -247,3 +247,26 @@ def approx_distinct_keys(tables: dict[str, DataFrame], key: str = "rowid", lg_k:
              .select(F.lit(name).alias("table_name"), "n_rows", "n_keys")
              for name, df in sorted(tables.items())]
     return _union(parts, "table_name string, n_rows bigint, n_keys double")
+
+
+# Collation under which two third-party names denote the same company: case-
+# and accent-insensitive, so precomposed and decomposed accents also match.
+NAME_COLLATION = "UNICODE_CI_AI"
+
+
+def duplicate_third_parties(societe: DataFrame) -> DataFrame:
+    """Third parties stored under several rowids with the same name.
+
+    Names match after trimming and collapsing inner spaces, ignoring case
+    and accents.  One row per rowid of each such group: the group's id (its
+    smallest rowid), the rowid, the name as stored and the group size.
+    Groups are counted with a map-side-combined aggregation and joined back
+    on the collated name, so a very common name is never gathered whole.
+    """
+    key = F.collate(F.regexp_replace(F.trim(F.col("nom")), r"\s+", " "), NAME_COLLATION)
+    named = societe.filter(F.col("nom").isNotNull()).select("rowid", "nom", key.alias("_name_key"))
+    groups = (named.groupBy("_name_key")
+              .agg(F.count(F.lit(1)).alias("n_rowids"), F.min("rowid").alias("groupe_id"))
+              .filter(F.col("n_rowids") >= 2))
+    return named.join(groups, "_name_key").select("groupe_id", "rowid", "nom", "n_rowids")
+

@@ -46,3 +46,33 @@ def test_distinct_key_estimate_within_two_percent(spark, odd):
     for t, n, k in duck_rows(sql, odd)[1]:
         assert got[t]["n_rows"] == n
         assert abs(got[t]["n_keys"] - k) <= 0.02 * k
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_duplicate_third_parties_match_brute_force(spark, folder):
+    import os
+    import re
+    import unicodedata
+    from collections import defaultdict
+
+    root = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    got = {(r["groupe_id"], r["rowid"], r["n_rowids"]) for r in audit_jobs.duplicate_third_parties(spark, root).collect()}
+
+    def norm(name):
+        name = unicodedata.normalize("NFD", re.sub(r"\s+", " ", name.strip()))
+        return "".join(c for c in name if not unicodedata.combining(c)).casefold()
+
+    groups = defaultdict(list)
+    for rowid, nom in duck_rows("SELECT rowid, nom FROM llx_societe WHERE nom IS NOT NULL", root)[1]:
+        groups[norm(nom)].append(rowid)
+    want = {(min(ids), rid, len(ids)) for ids in groups.values() if len(ids) >= 2 for rid in ids}
+    assert got == want and want
+
+
+def test_duplicate_third_parties_on_made_up_names(spark):
+    # Made-up company names: case, accent form, inner spacing and a distinct name.
+    rows = [(1, "Café  Dupont"), (2, "CAFE DUPONT"), (3, "Café Dupont "), (4, "Café Durand"), (5, None)]
+    soc = spark.createDataFrame(rows, "rowid bigint, nom string")
+    from ledgerhop.operators import audit
+    got = sorted(tuple(r) for r in audit.duplicate_third_parties(soc).collect())
+    assert got == [(1, 1, "Café  Dupont", 3), (1, 2, "CAFE DUPONT", 3), (1, 3, "Café Dupont ", 3)]
