@@ -99,3 +99,27 @@ def test_rollback_keeps_every_version(spark, sf001, tmp_path):
     assert store.rollback() == first
     assert store.current() == first and store.is_sealed(second)
     assert store.tables(second)["llx_facture"].count() < tables["llx_facture"].count()
+
+
+def test_migration_resumes_after_a_crash_mid_table(spark, sf001, tmp_path):
+    from ledgerhop.plans import migrate
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    straight = migrate.migrate_mysql_to_postgres(spark, sf001, str(tmp_path / "straight"))
+    root = str(tmp_path / "store")
+    assert migrate.migrate_mysql_to_postgres(spark, sf001, root, run_id="run1", max_tables=3) is None
+    store = VersionStore(spark, root)
+    assert store.current() is None
+    # Injected fault: a task died while writing the next table, leaving part of it behind.
+    partial = f"{store.version_folder('run1')}/llx_product-partial.parquet"
+    spark.read.parquet(f"{sf001}/llx_product.parquet").limit(10).write.parquet(partial)
+    resumed = migrate.migrate_mysql_to_postgres(spark, sf001, root, run_id="run1")
+    assert rows(resumed) == rows(straight)
+    assert store.current() == "run1"
+    assert partial not in store.manifest("run1")["tables"].values()
+    assert store.read_current("llx_product").count() == spark.read.parquet(f"{sf001}/llx_product.parquet").count()
+    # Running the finished run again changes nothing.
+    assert rows(migrate.migrate_mysql_to_postgres(spark, sf001, root, run_id="run1")) == rows(straight)
+    assert store.history() == ["run1"]
