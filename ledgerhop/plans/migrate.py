@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from ledgerhop.functions.dates import MYSQL
 from ledgerhop.operators import audit, conform
 from ledgerhop.operators.defaults import default_rules_mysql, default_rules_pg, fill_omitted
-from ledgerhop.operators.typemap import mysql_to_pg_types, pg_spark_types, table_types
+from ledgerhop.operators.typemap import mysql_to_pg_types, pg_spark_types
 from ledgerhop.operators.versions import latest_version
 from ledgerhop.plans import io_jobs
 from ledgerhop.plans.copies import key_preserving_copy, load_each_key_once
