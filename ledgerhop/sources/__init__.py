@@ -8,7 +8,7 @@ from ledgerhop.sources.tables import (
     scan_tables,
     table_path,
 )
-from ledgerhop.sources.ranges import extract_ranges, key_slices
+from ledgerhop.sources.ranges import extract_ranges, key_slices, write_key_slices
 
 __all__ = [
     "ERP_TABLES",
@@ -19,4 +19,5 @@ __all__ = [
     "read_table",
     "scan_tables",
     "table_path",
+    "write_key_slices",
 ]

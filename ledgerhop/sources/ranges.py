@@ -73,3 +73,22 @@ def extract_ranges(spark: SparkSession, df: DataFrame, key: str = "rowid", n: in
     return (bounds.join(counted, "slice", "left")
             .select("slice", "low_bound", "high_bound",
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
+
+
+def write_key_slices(df: DataFrame, key: str, n: int, folder: str) -> list[KeySlice]:
+    """Write ``df`` in ``n`` equal-width key slices, one sub-folder per slice, in one scan.
+
+    For file sources this replaces ``n`` filtered reads: every row is read
+    once, tagged with its slice number and written under ``slice=<i>``.
+    Returns the slice bounds; empty slices get no folder.
+    """
+    lo, hi = key_bounds(df, key)
+    if lo is None:
+        return []
+    slices = plan_slices(lo, hi, n)
+    width = slices[0].high - slices[0].low + 1
+    # Integer division: keys near 2^63 would lose precision as doubles.
+    tagged = df.withColumn("slice", F.expr(f"(`{key}` - {lo}) div {width}").cast("int"))
+    tagged.write.partitionBy("slice").parquet(folder)
+    return slices
+

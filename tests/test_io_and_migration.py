@@ -35,3 +35,22 @@ def test_job_matches_sql(spark, sf001, name):
                                   "migrate_postgres_to_mysql"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(JOBS[name](spark, odd), sqltext.statement(name), odd)
+
+
+def test_key_slices_written_in_one_pass_hold_every_row_once(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerhop.sources.ranges import extract_ranges, write_key_slices
+    from ledgerhop.sources.tables import read_table
+    lines = read_table(spark, odd, "llx_facturedet")
+    folder = str(tmp_path / "slices")
+    slices = write_key_slices(lines, "rowid", 16, folder)
+    back = spark.read.parquet(folder)
+    assert back.drop("slice").exceptAll(lines).count() == 0
+    assert lines.exceptAll(back.drop("slice")).count() == 0
+    per_slice = {r["slice"]: r["count"] for r in back.groupBy("slice").count().collect()}
+    expected = {r["slice"]: r["n_rows"] for r in extract_ranges(spark, lines, "rowid", 16).collect()}
+    assert {k: v for k, v in expected.items() if v} == per_slice
+    for s in slices:
+        rows = back.filter(F.col("slice") == s.index)
+        assert rows.filter((F.col("rowid") < s.low) | (F.col("rowid") > s.high)).count() == 0
