@@ -54,7 +54,8 @@ def days_between(start: Column, end: Column, dialect: str = POSTGRES) -> Column:
     check_dialect(dialect)
     if dialect == MYSQL:
         return F.datediff(end.cast("date"), start.cast("date")).cast("int")
-    return F.timestamp_diff("DAY", start, end).cast("int")
+    # Without a zone, so that a clock change in the session's zone adds no hour.
+    return F.extract(F.lit("DAY"), end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("int")
 
 
 def month_label(c: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhop.functions.dates import MYSQL, POSTGRES, check_dialect
-from ledgerhop.operators.joins import bounded_broadcast
 from ledgerhop.sources.tables import count_rows
 
 __all__ = [
@@ -110,10 +109,10 @@ def default_coverage(catalogue: DataFrame) -> DataFrame:
     d = F.col("source_dialect")
     serial = (((d == MYSQL) & F.col("extra").contains("auto_increment"))
               | ((d == POSTGRES) & F.col("column_default").contains("nextval")))
-    return (catalogue.filter(F.col("column_default").isNotNull() & ~F.coalesce(serial, F.lit(False)))
-            .groupBy("source_dialect")
-            .agg(F.count(F.lit(1)).alias("n_columns"),
-                 F.countDistinct("table_name").alias("n_tables")))
+    counted = F.col("column_default").isNotNull() & ~F.coalesce(serial, F.lit(False))
+    return (catalogue.groupBy("source_dialect")
+            .agg(F.count_if(counted).alias("n_columns"),
+                 F.countDistinct(F.when(counted, F.col("table_name"))).alias("n_tables")))
 
 
 def foreign_keys(catalogue: DataFrame, dialect: str = MYSQL) -> list[dict]:
@@ -125,9 +124,12 @@ def foreign_keys(catalogue: DataFrame, dialect: str = MYSQL) -> list[dict]:
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL key finds no parent (left anti join)."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
-    keys = bounded_broadcast(keys)
+    """Child rows whose non-NULL key finds no parent (left anti join).
+
+    Parent keys may repeat.  They are not made distinct first: an aggregate
+    between the shuffle and the join would keep Spark from splitting a hot key.
+    """
+    keys = parent.select(F.col(parent_column).alias("_parent_key"))
     return (child.filter(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
@@ -260,13 +262,15 @@ def duplicate_third_parties(societe: DataFrame) -> DataFrame:
     Names match after trimming and collapsing inner spaces, ignoring case
     and accents.  One row per rowid of each such group: the group's id (its
     smallest rowid), the rowid, the name as stored and the group size.
-    Groups are counted with a map-side-combined aggregation and joined back
-    on the collated name, so a very common name is never gathered whole.
+    Blank names are no names.  Groups are counted with a map-side-combined
+    aggregation, dealt out evenly and joined back on the collated name, so Spark
+    can split a very common name.
     """
     key = F.collate(F.regexp_replace(F.trim(F.col("nom")), r"\s+", " "), NAME_COLLATION)
-    named = societe.filter(F.col("nom").isNotNull()).select("rowid", "nom", key.alias("_name_key"))
+    named = societe.filter(F.trim(F.regexp_replace("nom", r"\s+", " ")) != "").select("rowid", "nom", key.alias("_name_key"))
     groups = (named.groupBy("_name_key")
               .agg(F.count(F.lit(1)).alias("n_rowids"), F.min("rowid").alias("groupe_id"))
-              .filter(F.col("n_rowids") >= 2))
+              .filter(F.col("n_rowids") >= 2)
+              .repartition(int(societe.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     return named.join(groups, "_name_key").select("groupe_id", "rowid", "nom", "n_rowids")
 

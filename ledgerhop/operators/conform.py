@@ -16,14 +16,17 @@ from ledgerhop.operators.typemap import CHAR_MAX, VARCHAR_DEFAULT, VARCHAR_MAX
 from ledgerhop.operators.versions import distinct_on_key, earliest_version
 
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
+# A MySQL date, or date and time, of zeros only.
+ZERO_DATE = r"^\s*0000-00-00([ T]00:00:00(\.0+)?)?\s*$"
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
 def cast_column(c: Column, source: T.DataType, target: str) -> Column:
     """``c`` as the Spark type named ``target``.
 
-    Text read into a date or timestamp uses a lenient cast, so MySQL's
-    all-zero dates become NULL; nested values become JSON text.
+    MySQL's all-zero dates become NULL.  Any other text that is no date fails
+    the job in ANSI mode, so it is reported and not lost.  Nested values become
+    JSON text.
     """
     tgt = T._parse_datatype_string(target)
     if source == tgt:
@@ -31,7 +34,7 @@ def cast_column(c: Column, source: T.DataType, target: str) -> Column:
     if isinstance(tgt, T.StringType) and isinstance(source, _NESTED):
         return F.to_json(c)
     if isinstance(tgt, _TEMPORAL) and isinstance(source, T.StringType):
-        return c.try_cast(tgt)
+        return F.when(~c.rlike(ZERO_DATE), c).cast(tgt)
     return c.cast(tgt)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ from ledgerhop.sources.tables import (
 
 SNAPSHOTS_KEPT = 5
 
+log = logging.getLogger(__name__)
+
+
+def reason(name: str, error: Exception) -> str:
+    """The first line of an error, logged with the name of what failed."""
+    text = f"{type(error).__name__}: {str(error).strip().splitlines()[0] if str(error).strip() else ''}"
+    log.warning("%s failed: %s", name, text)
+    return text
+
 
 def scan_source(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return scan_tables(spark, root, prefix)
@@ -42,7 +52,7 @@ def scan_source(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) ->
 
 def slice_largest_table(spark: SparkSession, root: str, n: int = 16) -> DataFrame:
     """The sales lines, the largest table, extracted in ``n`` key slices."""
-    return extract_ranges(spark, ErpSource(spark, root)["facturedet"], "rowid", n)
+    return extract_ranges(spark, ErpSource(spark, root)["facturedet"], "rowid", n, new_run_folder(spark, "slices"))
 
 
 def written_with_count(df: DataFrame, folder: str, compression: str = "snappy") -> int:
@@ -276,9 +286,11 @@ def copy_pg_to_mysql(spark: SparkSession, tables: dict[str, DataFrame], catalogu
             out = with_defaults_metadata(conform_pg_to_mysql(df, catalogue, name), defaults.get(name, {}))
             folder = f"{store.version_folder(version)}/{name}.parquet"
             return name, folder, written_with_count(out, folder)
-        except Exception:  # a failed table is reported and does not stop the others
+        except Exception as error:  # a failed table is reported and does not stop the others
+            failures[name] = reason(name, error)
             return name, None, None
 
+    failures: dict[str, str] = {}
     rows, folders = [], {}
     for name, folder, written in for_each_table(copy_one, sorted(tables.items())):
         if folder is None:
@@ -286,7 +298,7 @@ def copy_pg_to_mysql(spark: SparkSession, tables: dict[str, DataFrame], catalogu
         else:
             folders[name] = folder
             rows.append((name, read[name], written, "ok"))
-    store.seal(version, folders)
+    store.seal(version, folders, {"failures": failures})
     report = spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint, status string")
     return report, version
 
@@ -329,7 +341,8 @@ def build_mart(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
         view = f"v_bi_{name}"
         try:
             return view, written_with_count(build(), f"{out_root.rstrip('/')}/{view}.parquet"), "ok"
-        except Exception:  # a view that cannot be built is reported and skipped
+        except Exception as error:  # a view that cannot be built is reported and skipped
+            reason(view, error)
             return view, None, "failed"
 
     rows = for_each_table(build_one, list(_view_builders(spark, tables, prefix, dialect, today).items()))

@@ -28,7 +28,6 @@ from ledgerhop.functions.dates import (
     week_number,
 )
 from ledgerhop.functions.labels import case_flag, decode_label, z
-from ledgerhop.operators.joins import bounded_broadcast
 from ledgerhop.operators.versions import distinct_on_key, latest_version
 
 # Labels the reports display, in French, exactly as the views define them.
@@ -62,14 +61,14 @@ VIEW_NAMES = ("dim_client", "dim_produit", "dim_fournisseur", "dim_date", "fact_
 
 
 def _country_lookup(c_country: DataFrame) -> DataFrame:
-    return bounded_broadcast(c_country.select(
+    return c_country.select(
         F.col("rowid").alias("_country_id"), F.col("label").alias("pays"),
-        F.col("code").alias("code_pays")))
+        F.col("code").alias("code_pays"))
 
 
 def _user_lookup(user: DataFrame, name: str) -> DataFrame:
-    return bounded_broadcast(user.select(F.col("rowid").alias("_user_id"),
-                                         F.col("lastname").alias(name)))
+    return user.select(F.col("rowid").alias("_user_id"),
+                                         F.col("lastname").alias(name))
 
 
 def client_rows(societe: DataFrame, c_country: DataFrame) -> DataFrame:
@@ -332,9 +331,9 @@ def warehouses_from_regions(region: DataFrame) -> DataFrame:
 def stock(product_stock: DataFrame, product: DataFrame, entrepot: DataFrame) -> DataFrame:
     """Stock per product and open warehouse with alert level and valuations."""
     reel = F.col("reel")
-    wh = bounded_broadcast(entrepot.filter(F.col("statut") == 1).select(
+    wh = entrepot.filter(F.col("statut") == 1).select(
         F.col("rowid").alias("_entrepot_id"), F.col("ref").alias("nom_entrepot"),
-        F.col("town").alias("ville_entrepot")))
+        F.col("town").alias("ville_entrepot"))
     prod = product.select(F.col("rowid").alias("_produit_id"), F.col("ref").alias("ref_produit"),
                           F.col("label").alias("nom_produit"), "price", "pmp", "cost_price",
                           "seuil_stock_alerte")
@@ -370,8 +369,8 @@ def _severity_label(code: Column, dialect: str) -> Column:
 
 def ticket_rows(ticket: DataFrame, societe: DataFrame, user: DataFrame) -> DataFrame:
     """Tickets with their client's name and their assignee's name."""
-    clients = bounded_broadcast(societe.select(F.col("rowid").alias("_soc_id"),
-                                               F.col("nom").alias("nom_client")))
+    clients = societe.select(F.col("rowid").alias("_soc_id"),
+                                               F.col("nom").alias("nom_client"))
     return (ticket.join(clients, F.col("fk_soc") == F.col("_soc_id"), "left")
             .join(_user_lookup(user, "nom_assignee"), F.col("fk_user_assign") == F.col("_user_id"), "left"))
 

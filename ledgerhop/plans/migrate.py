@@ -107,7 +107,7 @@ def _finish(run: MigrationRun, source_counts: dict[str, int], floor_at_one: bool
                  and sum(target.values()) > 0)
     if not run.store.is_sealed(run.run_id):
         run.store.seal(run.run_id, folders, {"next_keys": keys, "audit_passed": published, **(extra or {})})
-    if published and run.store.current() != run.run_id:
+    if published and run.run_id not in run.store.history():  # a rerun never undoes a newer version
         run.store.point_to(run.run_id)
     return spark.createDataFrame([(*r, published) for r in rows], REPORT_SCHEMA)
 
@@ -150,12 +150,12 @@ def migrate_postgres_to_mysql(spark: SparkSession, source_root: str, store_root:
         try:
             out = io_jobs.with_defaults_metadata(io_jobs.conform_pg_to_mysql(df, cat, name), defaults.get(name, {}))
             run.mark_done(name, run.store.write_table(run.run_id, name, out))
-            return None
-        except Exception:  # a failed table is reported and does not stop the others
-            return name
+            return name, None
+        except Exception as error:  # a failed table is reported and does not stop the others
+            return name, io_jobs.reason(name, error)
 
-    failed = {n for n in for_each_table(copy_one, [i for i in sorted(snap.items()) if i[0] not in finished]) if n}
-    return _finish(run, counts, floor_at_one=False, snapshot_ok=ok, failed=failed)
+    failures = {n: why for n, why in for_each_table(copy_one, [i for i in sorted(snap.items()) if i[0] not in finished]) if why}
+    return _finish(run, counts, floor_at_one=False, snapshot_ok=ok, failed=set(failures), extra={"failures": failures})
 
 
 def migrate_source_to_postgres(spark: SparkSession, root: str) -> DataFrame:
@@ -381,3 +381,10 @@ def defaults_report(spark: SparkSession, tables: dict[str, DataFrame], catalogue
                                          "rows_filled bigint, n_rows bigint")
     return reduce(DataFrame.unionByName, parts)
 
+
+
+def load_filled(spark: SparkSession, df: DataFrame, table: str, catalogue: DataFrame, store_root: str,
+                source_dialect: str = MYSQL, now: dt.datetime | None = None) -> DataFrame:
+    """Load rows that omit columns into the full table, defaults filled in, and read the table back."""
+    filled = load_with_defaults(df, table, catalogue, now or dt.datetime.now(), source_dialect)
+    return io_jobs.write_table(spark, filled, store_root, table)

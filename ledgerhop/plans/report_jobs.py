@@ -152,3 +152,13 @@ def dialect_differences(spark: SparkSession, root: str, today: dt.date | None =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.filter(F.col("n_rows_differing") > 0)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.client_cohort_retention(_sales(ErpSource(spark, root)))
+
+
+def products_to_reorder(spark: SparkSession, root: str) -> DataFrame:
+    t = ErpSource(spark, root)
+    stock = mart.stock(t["product_stock"], t["product"], t["entrepot"])
+    return reports.reorder_proposal(stock, t["product"], _purchases(t))

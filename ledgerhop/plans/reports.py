@@ -312,3 +312,33 @@ def invoice_totals_vs_lines(facturedet: DataFrame, facture: DataFrame) -> DataFr
                      (F.col("total_ht") - total_lines).cast("decimal(29,4)").alias("ecart"))
             .filter(~F.col("total_entete").eqNullSafe(F.col("total_lignes"))))
 
+
+
+def client_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each month's new clients who buy again, by months since their first purchase."""
+    month = F.trunc("date_facture", "month")
+    bought = (booked(fact).filter(F.col("date_facture") > F.lit("1900-01-01").cast("date"))
+              .select("client_id", month.alias("mois")).distinct())
+    first = bought.groupBy("client_id").agg(F.min("mois").alias("debut"))
+    sizes = first.groupBy("debut").agg(F.count("*").alias("n_clients"))
+    elapsed = F.months_between("mois", "debut").cast("int").alias("mois_ecoules")
+    active = bought.join(first, "client_id").groupBy("debut", elapsed).agg(F.count("*").alias("n_actifs"))
+    return active.join(sizes, "debut").select(
+        month_label(F.col("debut")).alias("cohorte"), "mois_ecoules", "n_clients", "n_actifs",
+        (F.col("n_actifs") / F.col("n_clients")).alias("taux_retention"))
+
+
+def reorder_proposal(stock: DataFrame, product: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What to order: products at their alert threshold, the missing quantity and the last purchase."""
+    on_hand = stock.groupBy("produit_id").agg(F.coalesce(F.sum("quantite_reelle"), F.lit(0)).cast("decimal(22,2)").alias("quantite_reelle"))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    short = (on_hand.join(product.select(F.col("rowid").alias("produit_id"), F.col("ref").alias("ref_produit"),
+                                         "seuil_stock_alerte", "desiredstock"), "produit_id")
+             .filter((F.col("quantite_reelle") <= zero("seuil_stock_alerte")) & (F.col("quantite_reelle") < zero("desiredstock"))))
+    last = (booked(purchases).filter("produit_id is not null and date_facture is not null and prix_unitaire_ht is not null")
+            .groupBy("produit_id").agg(F.max(F.struct("date_facture", "ligne_id", "fournisseur_id", "prix_unitaire_ht")).alias("achat")))
+    wanted = (zero("desiredstock") - F.col("quantite_reelle")).cast("decimal(23,2)")
+    return short.join(last, "produit_id", "left").select(
+        "produit_id", "ref_produit", "quantite_reelle", wanted.alias("quantite_a_commander"), "achat.fournisseur_id",
+        F.col("achat.date_facture").alias("date_dernier_achat"), F.col("achat.prix_unitaire_ht").alias("prix_dernier_achat"),
+        (wanted * F.col("achat.prix_unitaire_ht")).cast("decimal(38,6)").alias("montant_estime"))

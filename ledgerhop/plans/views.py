@@ -51,11 +51,17 @@ def proposal_pipeline_mysql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Stock view; the extract has no warehouse table, so regions stand in for it."""
+    """Stock view of an extract without a warehouse table; regions stand in for it."""
     t = ErpSource(spark, root)
     return mart.stock(t["product_stock"], t["product"], mart.warehouses_from_regions(t.plain("region")))
 
 
+def stock_in_warehouses(spark: SparkSession, root: str) -> DataFrame:
+    """Stock view over the warehouse table."""
+    t = ErpSource(spark, root)
+    return mart.stock(t["product_stock"], t["product"], t["entrepot"])
+
+
 def support_tickets(spark: SparkSession, root: str, dialect: str = POSTGRES) -> DataFrame:
     t = ErpSource(spark, root)
     return mart.tickets(t["ticket"], t["societe"], t["user"], dialect)

@@ -10,7 +10,6 @@ statistics) or one JDBC partition with its own ``WHERE`` clause.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,25 +53,18 @@ def jdbc_slices(spark: SparkSession, url: str, table: str, key: str,
     return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
 
 
-def extract_ranges(spark: SparkSession, df: DataFrame, key: str = "rowid", n: int = 16) -> DataFrame:
-    """Row count of each key slice of ``df``; empty slices are listed too.
+def extract_ranges(spark: SparkSession, df: DataFrame, key: str, n: int, folder: str) -> DataFrame:
+    """Extract ``df`` into ``folder`` in ``n`` key slices, and count each slice from its files.
 
-    The slices are read as separate scans that run in parallel in one job;
-    their counts add up to the table's row count.
+    Every row is written once, in one scan.  Empty slices are listed too.
     """
-    parts = key_slices(df, key, n)
-    schema = "slice int, low_bound bigint, high_bound bigint, n_rows bigint"
-    if not parts:
-        return spark.createDataFrame([], schema)
-    bounds = spark.createDataFrame([(s.index, s.low, s.high) for s, _ in parts],
-                                   "slice int, low_bound bigint, high_bound bigint")
-    counted = reduce(DataFrame.unionByName, [
-        part.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(s.index).alias("slice"), "n_rows")
-        for s, part in parts
-    ])
+    slices = write_key_slices(df, key, n, folder)
+    if not slices:
+        return spark.createDataFrame([], "slice int, low_bound bigint, high_bound bigint, n_rows bigint")
+    bounds = spark.createDataFrame([(s.index, s.low, s.high) for s in slices], "slice int, low_bound bigint, high_bound bigint")
+    counted = spark.read.parquet(folder).groupBy("slice").agg(F.count(F.lit(1)).alias("n_rows"))
     return (bounds.join(counted, "slice", "left")
-            .select("slice", "low_bound", "high_bound",
-                    F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
+            .select("slice", "low_bound", "high_bound", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
 
 
 def write_key_slices(df: DataFrame, key: str, n: int, folder: str) -> list[KeySlice]:

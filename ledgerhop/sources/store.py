@@ -147,8 +147,8 @@ class VersionStore:
                 for n in self._pointer_entries()]
 
     def current(self) -> str | None:
-        h = self.history()
-        return h[-1] if h else None
+        entries = self._pointer_entries()
+        return json.loads(self.files.read_text(f"{self.root}/pointer/{entries[-1]}"))["version"] if entries else None
 
     def point_to(self, version: str) -> None:
         """Make a sealed version current, in one step."""

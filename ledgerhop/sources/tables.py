@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_PREFIX = "llx_"
@@ -110,12 +110,14 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def scan_tables(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Tables whose name starts with ``prefix``: column count and stored rows."""
-    tables = load_table_set(spark, root, prefix)
-    counts = count_rows(tables)
-    widths = spark.createDataFrame(
-        [(name, len(df.columns)) for name, df in sorted(tables.items())],
-        "table_name string, n_columns int",
-    )
-    return (counts.join(widths, "table_name")
-            .select("table_name", "n_columns", F.col("n").alias("n_rows")))
+    """Read every column of the tables whose name starts with ``prefix``: column count and rows read."""
+    from ledgerhop.session import for_each_table
+
+    def scan(item: tuple[str, DataFrame]) -> tuple[str, int, int]:
+        name, df = item
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+        return name, len(df.columns), int(seen.get["rows"])
+
+    rows = for_each_table(scan, sorted(load_table_set(spark, root, prefix).items()))
+    return spark.createDataFrame(rows, "table_name string, n_columns int, n_rows bigint")

@@ -42,6 +42,13 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
+def current_or_empty(store: VersionStore, name: str, like: DataFrame) -> DataFrame:
+    """The current rows of a table, or none, with the columns of ``like``, before anything has arrived."""
+    if store.current() is None:
+        return like.sparkSession.createDataFrame([], like.schema)
+    return store.read_current(name)
+
+
 def _run(writer, available_now: bool = True):
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     q.awaitTermination()
@@ -94,6 +101,8 @@ class BucketedUpsert:
             BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)))
         rows = rows.persist()
         try:
+            if rows.isEmpty():  # a version without files could not be read
+                return
             touched = sorted(r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect())
             stored = [p for b in touched for p in buckets.get(str(b), [])]
             hit = set()
@@ -141,7 +150,7 @@ def maintain_ticket_mart(spark: SparkSession, ticket_path: str, societe: DataFra
     store = VersionStore(spark, target_root)
     _run(rows.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(BucketedUpsert(store, "tickets", "ticket_id", "_tms")))
-    return store.read_current("tickets").drop("_tms")
+    return current_or_empty(store, "tickets", rows).drop("_tms")
 
 
 def stream_tickets_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +212,7 @@ def maintain_daily_sales(spark: SparkSession, lines_path: str, headers: DataFram
     store = VersionStore(spark, target_root)
     _run(daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(BucketedUpsert(store, "daily", "jour", n_buckets=8)))
-    return store.read_current("daily").drop(BATCH_COLUMN)
+    return current_or_empty(store, "daily", daily).drop(BATCH_COLUMN)
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +231,7 @@ def apply_invoice_changes(spark: SparkSession, facture_path: str, target_root: s
     store = VersionStore(spark, target_root)
     _run(changes.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(BucketedUpsert(store, "llx_facture", "rowid", "tms")))
-    return store.read_current("llx_facture")
+    return current_or_empty(store, "llx_facture", changes)
 
 
 def stream_invoice_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_key_slices_written_in_one_pass_hold_every_row_once(spark, odd, tmp_path
     assert back.drop("slice").exceptAll(lines).count() == 0
     assert lines.exceptAll(back.drop("slice")).count() == 0
     per_slice = {r["slice"]: r["count"] for r in back.groupBy("slice").count().collect()}
-    expected = {r["slice"]: r["n_rows"] for r in extract_ranges(spark, lines, "rowid", 16).collect()}
+    expected = {r["slice"]: r["n_rows"] for r in extract_ranges(spark, lines, "rowid", 16, str(tmp_path / "again")).collect()}
     assert {k: v for k, v in expected.items() if v} == per_slice
     for s in slices:
         rows = back.filter(F.col("slice") == s.index)

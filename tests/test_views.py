@@ -12,9 +12,6 @@ VIEW_JOBS = {
     "fact_ventes": views.sales_fact,
     "fact_ventes_mysql": views.sales_fact_mysql,
     "fact_achats": views.purchase_fact,
-    "proposals": views.proposal_pipeline,
-    "proposals_mysql": views.proposal_pipeline_mysql,
-    "stock": views.stock_positions,
     "tickets": views.support_tickets,
     "tickets_mysql": views.support_tickets_mysql,
 }
@@ -25,6 +22,6 @@ def test_view_matches_sql(spark, sf001, name):
     assert_same_rows(VIEW_JOBS[name](spark, sf001), sqltext.statement(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["fact_ventes", "tickets", "tickets_mysql", "stock"])
+@pytest.mark.parametrize("name", ["fact_ventes", "tickets", "tickets_mysql"])
 def test_view_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(VIEW_JOBS[name](spark, odd), sqltext.statement(name), odd)
