@@ -84,7 +84,7 @@ def _predict(weights: Weights, rows: tuple[np.ndarray, np.ndarray], kind: np.nda
 def _step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
     """One gradient step on the rows of each feature, shorter where a row has moved before."""
     for row in rows:
-        order = np.argsort(row, kind="stable")
+        order = np.argsort(row.astype(np.uint16), kind="stable")  # short numbers are sorted by radix
         starts = np.flatnonzero(np.append(True, np.diff(row[order]) > 0))
         touched, total = row[order][starts], np.add.reduceat(slope[order], starts)
         seen[touched] += (total ** 2).mean(axis=1)
