@@ -114,9 +114,10 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     Not every close pair becomes a link, but whatever close pairs connect is
     connected by links.  Fingerprints that agree outside ``max_bits`` aligned
     bits are few, and link to the smallest of them.  What these links connect is
-    a block.  A join then looks only for links between blocks: within a key, the
-    rows outside one main block meet all others, so a large group of near copies
-    is never compared with itself.
+    a block.  Next, the rows of each join key link to its smallest fingerprint where
+    that is close, which makes the blocks larger.  A join then looks only for
+    links between blocks: within a key, the rows outside one main block meet all
+    others, so a large group of near copies is not compared with itself.
     """
     if not 1 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 1 to {MAX_BITS}")
@@ -125,21 +126,33 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .groupBy("shift", F.expr(f"fingerprint & ~shiftleft({(1 << max_bits) - 1}L, shift)").alias("rest"))
         .agg(F.collect_list("fingerprint").alias("near")).where("size(near) > 1")
         .select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a <> b"))
-    blocks = prints.join(connected_components(first), F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("block"), F.col("node").isNotNull().alias("large"))
-    blocks = settled(blocks)
-    keys = blocks.mapInArrow(_keys, "key long, fingerprint long, block long, large boolean")
-    main = (keys.groupBy("key").agg(F.min("block").alias("low"), F.max("block").alias("high"),
-                                    F.max(F.when(F.col("large"), F.col("block"))).alias("main"))
-            .where("low <> high").select("key", F.coalesce("main", "high").alias("main")))
-    mixed = settled(keys.join(main, "key"))
+    blocks = settled(_in_blocks(prints, connected_components(first)))
+    mixed = settled(_mixed_keys(blocks.mapInArrow(_keys, "key long, fingerprint long, block long, large boolean")))
+    close = f"bit_count({{}} ^ {{}}) <= {max_bits}"
+    first = first.union(settled(mixed.where("fingerprint <> hub").where(close.format("fingerprint", "hub"))
+                                .select("fingerprint", "hub").distinct()))
+    mixed = settled(_mixed_keys(_in_blocks(mixed.select("key", "fingerprint"), connected_components(first))))
     second = (mixed.where("block <> main").alias("a").join(
-        mixed.alias("b"), F.expr(f"""a.key = b.key AND a.block <> b.block
-                                     AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_bits}"""))
+        mixed.alias("b"), F.expr("a.key = b.key AND a.block <> b.block AND (b.block = b.main OR a.fingerprint < b.fingerprint) AND "
+                                 + close.format("a.fingerprint", "b.fingerprint")))
               .selectExpr("a.fingerprint AS a", "b.fingerprint AS b"))
     return first.union(second)
 
 
+def _in_blocks(prints: DataFrame, found: DataFrame) -> DataFrame:
+    """``prints`` with the ``block`` of each fingerprint, and whether it is ``large``: holds more than one."""
+    return prints.join(spread(found), F.col("fingerprint") == F.col("node"), "left").select(
+        *prints.columns, F.coalesce("component", "fingerprint").alias("block"), F.col("node").isNotNull().alias("large"))
+
+
+def _mixed_keys(keys: DataFrame) -> DataFrame:
+    """The rows of keys that several blocks share, with the key's ``main`` block and its smallest fingerprint, the ``hub``."""
+    shared = keys.groupBy("key").agg(
+        F.min("block").alias("low"), F.max("block").alias("high"), F.max(F.when(F.col("large"), F.col("block"))).alias("main"),
+        F.min("fingerprint").alias("hub")).where("low <> high")
+    return keys.join(shared.select("key", F.coalesce("main", "high").alias("main"), "hub"), "key")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """The group of near copies that each text belongs to.

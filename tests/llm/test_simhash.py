@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
+from ledgerhop.llm import components
 from ledgerhop.llm.components import connected_components
 from ledgerhop.llm.simhash import close_links, codewords, fingerprint, near_duplicates
 
@@ -30,7 +32,9 @@ def test_every_word_is_within_three_bits_of_its_codeword():
     assert max(len(set(row)) for row in np.column_stack([own, near]).tolist()) <= 6
 
 
-def test_components_of_chains_stars_and_loops(spark, rows):
+@pytest.mark.parametrize("task_edges", [10, 500_000])
+def test_components_of_chains_stars_and_loops(spark, rows, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, x) for x in range(101, 130)] + [(7, 7), (200, 200), (50, 39), (None, 3)]
     found = dict(connected_components(rows("a long, b long", *edges)).collect())
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 1, **{x: 100 for x in range(100, 130)}}
