@@ -134,7 +134,7 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
 
-def foreign_key_orphans(tables: dict[str, DataFrame], catalogue: DataFrame) -> DataFrame:
+def foreign_key_orphans(tables: dict[str, DataFrame], catalogue: DataFrame, dialect: str = MYSQL) -> DataFrame:
     """Distinct child rowids per constraint whose key matches no parent row.
 
     NULL keys are never orphans; a child stored twice counts once; repeated
@@ -144,7 +144,7 @@ def foreign_key_orphans(tables: dict[str, DataFrame], catalogue: DataFrame) -> D
     """
     spark = SparkSession.getActiveSession()
     parts = []
-    for fk in foreign_keys(catalogue):
+    for fk in foreign_keys(catalogue, dialect):
         child = tables.get(fk["table_name"])
         parent = tables.get(fk["referenced_table_name"])
         label = [F.lit(fk["constraint_name"]).alias("constraint_name"),

@@ -274,8 +274,11 @@ def conform_pg_to_mysql(df: DataFrame, catalogue: DataFrame, table: str) -> Data
 
 
 def copy_pg_to_mysql(spark: SparkSession, tables: dict[str, DataFrame], catalogue: DataFrame,
-                     target_root: str) -> tuple[DataFrame, str]:
-    """Copy each table to MySQL types; a failing table is reported and the rest go on."""
+                     target_root: str, extra: dict | None = None) -> tuple[DataFrame, str]:
+    """Copy each table to MySQL types; a failing table is reported and the rest go on.
+
+    ``extra`` is stored in the manifest of the version.
+    """
     store = VersionStore(spark, target_root)
     version = new_version_id()
     defaults = defaults_by_table(default_rules_pg(catalogue), "value")
@@ -298,7 +301,7 @@ def copy_pg_to_mysql(spark: SparkSession, tables: dict[str, DataFrame], catalogu
         else:
             folders[name] = folder
             rows.append((name, read[name], written, "ok"))
-    store.seal(version, folders, {"failures": failures})
+    store.seal(version, folders, {"failures": failures, **(extra or {})})
     report = spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint, status string")
     return report, version
 

@@ -201,6 +201,10 @@ def current_invoices(facture: DataFrame, columns: list[str] | None = None) -> Da
     return latest_version(facture, "rowid", "tms")
 
 
+HEADER_COLUMNS = ["ref", "fk_soc", "datef", "date_valid", "date_lim_reglement", "fk_statut",
+                  "paye", "fk_user_author", "entity"]
+
+
 def sales_line_rows(facturedet: DataFrame, facture: DataFrame, user: DataFrame) -> DataFrame:
     """Distinct invoice lines joined to their current header and its author.
 
@@ -213,11 +217,13 @@ def sales_line_rows(facturedet: DataFrame, facture: DataFrame, user: DataFrame)
     lines = distinct_on_key(facturedet.select(
         "rowid", "fk_facture", "fk_product", "qty", "subprice", "tva_tx",
         "total_ht", "total_tva", "total_ttc", "buy_price_ht"), "rowid")
-    header_columns = ["ref", "fk_soc", "datef", "date_valid", "date_lim_reglement", "fk_statut",
-                      "paye", "fk_user_author", "entity"]
-    headers = current_invoices(facture, header_columns).select(
-        F.col("rowid").alias("_facture_id"), *header_columns)
-    return (lines.join(headers, F.col("fk_facture") == F.col("_facture_id"), "inner")
+    return lines_with_headers(lines, current_invoices(facture, HEADER_COLUMNS), user)
+
+
+def lines_with_headers(lines: DataFrame, headers: DataFrame, user: DataFrame) -> DataFrame:
+    """Invoice lines joined to their header (one row per invoice) and its author."""
+    headers = headers.select(F.col("rowid").alias("_facture_id"), *HEADER_COLUMNS)
+    return (lines.drop(*HEADER_COLUMNS).join(headers, F.col("fk_facture") == F.col("_facture_id"), "inner")
             .join(_user_lookup(user, "nom_commercial"),
                   F.col("fk_user_author") == F.col("_user_id"), "left"))
 

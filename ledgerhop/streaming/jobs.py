@@ -1,20 +1,13 @@
 """Streaming maintenance of the reporting tables.
 
 Every job reads a table's files as a file stream and keeps its progress in
-a checkpoint folder, so a stopped job resumes where it left off.  Targets
-are written in one of two ways:
-
-* append to a Parquet file sink, whose commit log makes each micro-batch
-  land exactly once (the sales fact, with repeated lines removed by a
-  streaming deduplication on the line key);
-* ``foreachBatch`` merges into a versioned table stored in key buckets,
-  where each batch is upserted by key with the latest change winning and
-  only the buckets it changes are rewritten, so replaying a batch after a
-  restart changes nothing (tickets, invoice headers, daily totals).
-
-Lookups (third parties, users, current invoice headers) are static inputs
-of a stream-static join; the current headers are materialised once per
-start so each micro-batch reads them instead of recomputing them.
+a checkpoint folder, so a stopped job resumes where it left off.  Each
+micro-batch is merged by key into a versioned table stored in key buckets,
+so replaying a batch after a restart changes nothing.
+
+Lookups (third parties, users, current invoice headers) are static inputs,
+read once per start.  Invoice lines that arrive before their header are set
+aside and tried again at the next start.
 """
 
 from __future__ import annotations
@@ -74,12 +67,16 @@ class BucketedUpsert:
       written afresh;
     * a bucket that has gathered ``compact_after`` folders is merged into one.
 
+    With ``first_wins``, rows whose key is stored already are ignored, which suits
+    tables whose rows never change.
+
     A batch replayed after a restart finds its keys present and merges them
     again, which changes nothing.
     """
 
     def __init__(self, store: VersionStore, name: str, key: str, order: str | None = None,
-                 n_buckets: int = 64, compact_after: int = 16):
+                 n_buckets: int = 64, compact_after: int = 16, first_wins: bool = False):
+        self.first_wins = first_wins
         self.store, self.name, self.key, self.order = store, name, key, order
         self.n_buckets, self.compact_after = n_buckets, compact_after
 
@@ -99,6 +96,9 @@ class BucketedUpsert:
         columns = columns or rows.columns
         rows = rows.select(*columns).withColumn(
             BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)))
+        if self.first_wins and buckets:
+            stored = [p for folders in buckets.values() for p in folders]
+            rows = rows.join(spark.read.parquet(*stored).select(self.key), self.key, "left_anti").select(*rows.columns)
         rows = rows.persist()
         try:
             if rows.isEmpty():  # a version without files could not be read
@@ -106,7 +106,7 @@ class BucketedUpsert:
             touched = sorted(r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect())
             stored = [p for b in touched for p in buckets.get(str(b), [])]
             hit = set()
-            if stored:
+            if stored and not self.first_wins:
                 keys = spark.read.parquet(*stored).select(self.key).distinct()
                 hit = {r[0] for r in rows.join(keys, self.key, "left_semi")
                        .select(BUCKET_COLUMN).distinct().collect()}
@@ -163,24 +163,73 @@ def stream_tickets_mart(spark: SparkSession, root: str) -> DataFrame:
 # --- sales fact ---------------------------------------------------------------
 
 def current_headers_folder(spark: SparkSession, facture: DataFrame, folder: str) -> DataFrame:
-    """Materialise the latest version of each invoice header once, for the stream-static join."""
-    mart.current_invoices(facture, ["ref", "fk_soc", "datef", "date_valid", "date_lim_reglement",
-                                    "fk_statut", "paye", "fk_user_author", "entity"]).write.parquet(folder)
+    """Write the latest version of each invoice header once, for all batches of a run."""
+    mart.current_invoices(facture, mart.HEADER_COLUMNS).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+class EarlyLines:
+    """Invoice lines that arrived before their header, kept until a run knows it."""
+
+    def __init__(self, store: VersionStore, headers: DataFrame, take):
+        self.store, self.take = store, take
+        self.known = headers.select(F.col("rowid").alias("fk_facture"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Pass on the lines whose header is known and keep the others."""
+        batch = batch.persist()
+        try:
+            self.take(batch.join(self.known, "fk_facture", "left_semi"), batch_id)
+            early = self._without_header(batch)
+            if not early.isEmpty():
+                self._keep(early, self._folders())
+        finally:
+            batch.unpersist()
+
+    def retry(self) -> None:
+        """Pass on the kept lines whose header has arrived since."""
+        if not self._folders():
+            return
+        kept = self.store.read_current("lines").dropDuplicates(["rowid"])
+        ready = kept.join(self.known, "fk_facture", "left_semi")
+        if not ready.isEmpty():
+            self.take(ready, -1)
+            self._keep(self._without_header(kept), [])
+
+    def _without_header(self, lines: DataFrame) -> DataFrame:
+        return lines.filter(F.col("fk_facture").isNotNull()).join(self.known, "fk_facture", "left_anti")
+
+    def _folders(self) -> list[str]:
+        current = self.store.current()
+        return self.store.manifest(current)["tables"]["lines"] if current else []
+
+    def _keep(self, lines: DataFrame, beside: list[str]) -> None:
+        version = new_version_id()
+        self.store.seal(version, {"lines": [*beside, self.store.write_table(version, "lines", lines)]})
+        self.store.point_to(version)
+
+
+def _run_lines(lines: DataFrame, headers: DataFrame, target_root: str, checkpoint: str, take) -> None:
+    """Give ``take`` every line once its header is known, those kept by earlier runs first."""
+    early = EarlyLines(VersionStore(lines.sparkSession, f"{target_root}/early"), headers, take)
+    early.retry()
+    _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(early))
+
+
 def maintain_sales_fact(spark: SparkSession, lines_path: str, headers: DataFrame, user: DataFrame,
-                        target: str, checkpoint: str) -> DataFrame:
-    """Append each new invoice line, joined to its header, to the sales fact; repeats once.
+                        target_root: str, checkpoint: str) -> DataFrame:
+    """Add each new invoice line, joined to its header (one row per invoice), to the sales fact.
 
-    The deduplication state holds the line keys seen so far, so a line that
-    arrives twice, in the same batch or a later one, is written once.
+    A line that arrives again is ignored.  A line that arrives before its header
+    is added by the first run whose ``headers`` hold it.
     """
-    lines = stream_table(spark, lines_path).dropDuplicates(["rowid"])
-    rows = mart.sales_line_rows(lines, headers, user).select(*mart.sales_columns())
-    _run(rows.writeStream.format("parquet").option("path", target)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return spark.read.parquet(target)
+    def fact(lines: DataFrame) -> DataFrame:
+        return mart.lines_with_headers(lines, headers, user).select(*mart.sales_columns())
+
+    lines, store = stream_table(spark, lines_path), VersionStore(spark, target_root)
+    upsert = BucketedUpsert(store, "sales", "ligne_id", first_wins=True)
+    _run_lines(lines, headers, target_root, checkpoint, lambda batch, batch_id: upsert(fact(batch), batch_id))
+    return current_or_empty(store, "sales", fact(lines)).drop(BATCH_COLUMN)
 
 
 def stream_sales_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -195,24 +244,36 @@ def stream_sales_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def maintain_daily_sales(spark: SparkSession, lines_path: str, headers: DataFrame,
                          target_root: str, checkpoint: str) -> DataFrame:
-    """Running per-day line counts and net amounts, corrected in place as late lines arrive.
+    """Per-day line counts and net amounts, corrected in place as late lines arrive.
 
-    Lines are deduplicated on their key and joined to validated or paid
-    headers; the aggregation state keeps each day's totals, and every batch
-    upserts the days it changed into the daily table.
+    Lines count once their header is validated or paid.  Key, day and amount of
+    each counted line are stored, and every batch sums up the days it touches
+    afresh from them, so a repeated line or a replayed batch adds nothing.
     """
-    lines = stream_table(spark, lines_path).dropDuplicates(["rowid"])
-    booked = headers.filter(F.col("fk_statut").isin(1, 2)).select(
-        F.col("rowid").alias("_facture_id"), safe_date(F.col("datef")).alias("jour"))
-    joined = lines.join(booked, lines["fk_facture"] == booked["_facture_id"], "inner").filter(
-        F.col("jour").isNotNull())
-    daily = joined.groupBy("jour").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum("total_ht"), F.lit(0)).cast("decimal(28,4)").alias("montant_ht"))
-    store = VersionStore(spark, target_root)
-    _run(daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(BucketedUpsert(store, "daily", "jour", n_buckets=8)))
-    return current_or_empty(store, "daily", daily).drop(BATCH_COLUMN)
+    booked = headers.filter(F.col("fk_statut").isin(1, 2)).select("rowid", safe_date(F.col("datef")).alias("jour"))
+    booked = booked.filter(F.col("jour").isNotNull())
+    counted, store = VersionStore(spark, f"{target_root}/counted"), VersionStore(spark, target_root)
+    add = BucketedUpsert(counted, "lines", "rowid", first_wins=True)
+    upsert = BucketedUpsert(store, "daily", "jour", "n_lines", n_buckets=8)  # a day never loses lines
+
+    def dated(lines: DataFrame) -> DataFrame:
+        return lines.select("rowid", "fk_facture", "total_ht").join(
+            booked.withColumnRenamed("rowid", "fk_facture"), "fk_facture").select("rowid", "jour", "total_ht")
+
+    def totals(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("jour").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.coalesce(F.sum("total_ht"), F.lit(0)).cast("decimal(28,4)").alias("montant_ht"))
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        add(dated(batch), batch_id)
+        if counted.current():
+            days = dated(batch).select("jour").distinct()
+            upsert(totals(counted.read_current("lines").join(days, "jour", "left_semi")), batch_id)
+
+    lines = stream_table(spark, lines_path)
+    _run_lines(lines, booked, target_root, checkpoint, take)
+    return current_or_empty(store, "daily", totals(dated(lines)))
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:

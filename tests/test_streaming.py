@@ -53,6 +53,18 @@ def test_daily_totals_corrected_by_late_lines(spark, sf001, tmp_path):
     assert_same_rows(out, sqltext.statement("stream_daily_sales"), sf001)
 
 
+def test_lines_that_arrive_before_their_header_are_added_with_it(spark, sf001, tmp_path):
+    t = ErpSource(spark, sf001)
+    inbox, work = str(tmp_path / "inbox"), str(tmp_path / "work")
+    headers = streaming.current_headers_folder(spark, t["facture"], f"{work}/h")
+    _drop(t["facturedet"], inbox, True)
+    for known in (headers.filter("rowid % 3 = 0"), headers.filter("rowid % 3 <> 1"), headers):
+        fact = streaming.maintain_sales_fact(spark, inbox, known, t["user"], f"{work}/f", f"{work}/fc")
+        daily = streaming.maintain_daily_sales(spark, inbox, known, f"{work}/d", f"{work}/dc")
+    assert_same_rows(fact, sqltext.statement("stream_sales_fact"), sf001)
+    assert_same_rows(daily, sqltext.statement("stream_daily_sales"), sf001)
+
+
 def test_invoice_upsert_ignores_arrival_order_and_replays(spark, sf001, tmp_path):
     facture = ErpSource(spark, sf001)["facture"]
     inbox, work = str(tmp_path / "inbox"), str(tmp_path / "work")
