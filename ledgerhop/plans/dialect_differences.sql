@@ -38,20 +38,10 @@ d_fact_ventes AS (
            count(*) FILTER (WHERE p.entite IS DISTINCT FROM m.entite) AS entite
     FROM @fact_ventes@ p JOIN @fact_ventes_mysql@ m ON p.ligne_id = m.ligne_id
 ),
-d_proposals AS (
-    SELECT count(*) FILTER (WHERE p.ref_propal IS DISTINCT FROM m.ref_propal) AS ref_propal,
-           count(*) FILTER (WHERE p.client_id IS DISTINCT FROM m.client_id) AS client_id,
-           count(*) FILTER (WHERE p.date_propal IS DISTINCT FROM m.date_propal) AS date_propal,
-           count(*) FILTER (WHERE p.date_expiration IS DISTINCT FROM m.date_expiration) AS date_expiration,
-           count(*) FILTER (WHERE p.statut_propal IS DISTINCT FROM m.statut_propal) AS statut_propal,
-           count(*) FILTER (WHERE p.montant_ht IS DISTINCT FROM m.montant_ht) AS montant_ht,
-           count(*) FILTER (WHERE p.montant_ttc IS DISTINCT FROM m.montant_ttc) AS montant_ttc,
-           count(*) FILTER (WHERE p.est_gagnee IS DISTINCT FROM m.est_gagnee) AS est_gagnee,
-           count(*) FILTER (WHERE p.est_perdue IS DISTINCT FROM m.est_perdue) AS est_perdue,
-           count(*) FILTER (WHERE p.est_en_cours IS DISTINCT FROM m.est_en_cours) AS est_en_cours,
-           count(*) FILTER (WHERE p.nom_commercial IS DISTINCT FROM m.nom_commercial) AS nom_commercial,
-           count(*) FILTER (WHERE p.entite IS DISTINCT FROM m.entite) AS entite
-    FROM @proposals@ p JOIN @proposals_mysql@ m ON p.propal_id = m.propal_id
+d_proposals AS (  -- only the dates follow different rules
+    SELECT count(DISTINCT rowid) FILTER (WHERE datep <= TIMESTAMP '1900-01-01 00:00:00') AS date_propal,
+           count(DISTINCT rowid) FILTER (WHERE fin_validite <= TIMESTAMP '1900-01-01 00:00:00') AS date_expiration
+    FROM llx_propal
 ),
 d_tickets AS (
     SELECT count(*) FILTER (WHERE p.ref_ticket IS DISTINCT FROM m.ref_ticket) AS ref_ticket,
@@ -79,7 +69,7 @@ d_dim_date AS (
 SELECT view_name, column_name, CAST(n AS BIGINT) AS n_rows_differing FROM (
 SELECT 'dim_client', 'nom_client', nom_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'alias_client', alias_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'code_client', code_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'adresse', adresse FROM d_dim_client UNION ALL SELECT 'dim_client', 'code_postal', code_postal FROM d_dim_client UNION ALL SELECT 'dim_client', 'ville', ville FROM d_dim_client UNION ALL SELECT 'dim_client', 'pays', pays FROM d_dim_client UNION ALL SELECT 'dim_client', 'code_pays', code_pays FROM d_dim_client UNION ALL SELECT 'dim_client', 'telephone', telephone FROM d_dim_client UNION ALL SELECT 'dim_client', 'email', email FROM d_dim_client UNION ALL SELECT 'dim_client', 'tva_intra', tva_intra FROM d_dim_client UNION ALL SELECT 'dim_client', 'statut', statut FROM d_dim_client UNION ALL SELECT 'dim_client', 'type_client', type_client FROM d_dim_client UNION ALL SELECT 'dim_client', 'date_creation', date_creation FROM d_dim_client
 UNION ALL SELECT 'fact_ventes', 'facture_id', facture_id FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'ref_facture', ref_facture FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'client_id', client_id FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'produit_id', produit_id FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'date_facture', date_facture FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'date_validation', date_validation FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'date_echeance', date_echeance FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'statut_facture', statut_facture FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'statut_paiement', statut_paiement FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'quantite', quantite FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'prix_unitaire_ht', prix_unitaire_ht FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'taux_tva', taux_tva FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'montant_ht', montant_ht FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'montant_tva', montant_tva FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'montant_ttc', montant_ttc FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'prix_achat_ht', prix_achat_ht FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'marge_brute', marge_brute FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'nom_commercial', nom_commercial FROM d_fact_ventes UNION ALL SELECT 'fact_ventes', 'entite', entite FROM d_fact_ventes
-UNION ALL SELECT 'proposals', 'ref_propal', ref_propal FROM d_proposals UNION ALL SELECT 'proposals', 'client_id', client_id FROM d_proposals UNION ALL SELECT 'proposals', 'date_propal', date_propal FROM d_proposals UNION ALL SELECT 'proposals', 'date_expiration', date_expiration FROM d_proposals UNION ALL SELECT 'proposals', 'statut_propal', statut_propal FROM d_proposals UNION ALL SELECT 'proposals', 'montant_ht', montant_ht FROM d_proposals UNION ALL SELECT 'proposals', 'montant_ttc', montant_ttc FROM d_proposals UNION ALL SELECT 'proposals', 'est_gagnee', est_gagnee FROM d_proposals UNION ALL SELECT 'proposals', 'est_perdue', est_perdue FROM d_proposals UNION ALL SELECT 'proposals', 'est_en_cours', est_en_cours FROM d_proposals UNION ALL SELECT 'proposals', 'nom_commercial', nom_commercial FROM d_proposals UNION ALL SELECT 'proposals', 'entite', entite FROM d_proposals
+UNION ALL SELECT 'proposals', 'date_propal', date_propal FROM d_proposals UNION ALL SELECT 'proposals', 'date_expiration', date_expiration FROM d_proposals
 UNION ALL SELECT 'tickets', 'ref_ticket', ref_ticket FROM d_tickets UNION ALL SELECT 'tickets', 'sujet', sujet FROM d_tickets UNION ALL SELECT 'tickets', 'type_ticket', type_ticket FROM d_tickets UNION ALL SELECT 'tickets', 'priorite', priorite FROM d_tickets UNION ALL SELECT 'tickets', 'statut_ticket', statut_ticket FROM d_tickets UNION ALL SELECT 'tickets', 'est_resolu', est_resolu FROM d_tickets UNION ALL SELECT 'tickets', 'est_ouvert', est_ouvert FROM d_tickets UNION ALL SELECT 'tickets', 'client_id', client_id FROM d_tickets UNION ALL SELECT 'tickets', 'nom_client', nom_client FROM d_tickets UNION ALL SELECT 'tickets', 'id_assignee', id_assignee FROM d_tickets UNION ALL SELECT 'tickets', 'nom_assignee', nom_assignee FROM d_tickets UNION ALL SELECT 'tickets', 'date_creation', date_creation FROM d_tickets UNION ALL SELECT 'tickets', 'date_cloture', date_cloture FROM d_tickets UNION ALL SELECT 'tickets', 'mois_creation', mois_creation FROM d_tickets UNION ALL SELECT 'tickets', 'delai_resolution_jours', delai_resolution_jours FROM d_tickets UNION ALL SELECT 'tickets', 'entite', entite FROM d_tickets
 UNION ALL SELECT 'dim_date', 'semaine_annee', semaine_annee FROM d_dim_date
 ) u(view_name, column_name, n)

@@ -1,9 +1,11 @@
 -- Proposals won, lost and open per month, and the won share of decided proposals.
-SELECT strftime(date_propal, '%Y-%m') AS annee_mois, count(*) AS n_proposals,
-       CAST(sum(est_gagnee) AS BIGINT) AS n_won, CAST(sum(est_perdue) AS BIGINT) AS n_lost,
-       CAST(sum(est_en_cours) AS BIGINT) AS n_open,
-       CASE WHEN sum(est_gagnee) + sum(est_perdue) > 0
-            THEN CAST(sum(est_gagnee) AS DOUBLE) / (sum(est_gagnee) + sum(est_perdue)) END AS won_rate
-FROM @proposals@ p
-WHERE date_propal IS NOT NULL
-GROUP BY 1
+WITH months AS (
+    SELECT strftime(datep, '%Y-%m') AS annee_mois, count(*) AS n_proposals,
+           count(*) FILTER (WHERE fk_statut IN (2, 4)) AS n_won,
+           count(*) FILTER (WHERE fk_statut = 3) AS n_lost,
+           count(*) FILTER (WHERE fk_statut = 1) AS n_open
+    FROM (SELECT DISTINCT rowid, datep, fk_statut FROM llx_propal)
+    WHERE datep > TIMESTAMP '1900-01-01 00:00:00'
+    GROUP BY 1
+)
+SELECT *, n_won / nullif(n_won + n_lost, 0) AS won_rate FROM months
