@@ -14,8 +14,24 @@ from ledgerhop.llm.shared import sent_if_small, settled
 from ledgerhop.session import new_run_folder
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(sent_if_small(settled(ids.select(F.col("id").alias("doc_id")))), "doc_id", "left_anti")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as a written table of ``row``, a number that no other row has, and ``doc``, all columns."""
+    written = new_run_folder(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(written)
+    return spark.read.parquet(written)
+
+
+def _one_of_each(numbered: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` with one row of each group in ``groups`` (row, group).
+
+    The row with the smallest doc_id stays, one without an id only where no row of
+    its group has one, and the first of those that repeat an id.
+    """
+    members = settled(groups.join(numbered.select("row", "doc.doc_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = members.groupBy("group").agg(first.alias("row")).select("row")
+    dropped = settled(members.select("row").join(kept, "row", "left_anti"))
+    return numbered.join(sent_if_small(dropped), "row", "left_anti").select("doc.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,12 +42,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept")).select(docs.columns)
+    numbered = _numbered(spark, docs)
+    found = exact_dedup.exact_duplicates(numbered.select("row", "doc.text"), "row").where("group_size > 1")
+    return _one_of_each(numbered, found.selectExpr("id AS row", "keep_id AS group"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("id <> component")).select(docs.columns)
+    numbered = _numbered(spark, docs)
+    found = simhash.near_duplicates(numbered.select("row", "doc.text"), "row")
+    return _one_of_each(numbered, found.selectExpr("id AS row", "component AS group"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
