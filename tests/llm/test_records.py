@@ -42,6 +42,17 @@ def test_secrets_and_linked_parts(rows):
     assert secret_scan.find_secrets(rows("doc_id long, text string")).collect() == []
 
 
+def test_length_of_a_part_is_no_distance_and_settings_belong_together(rows):
+    # All credentials are made up for the test.
+    key, access, address = "Zx9+" * 86, "AKIA" + "Q7" * 8, "https://x.example/a"
+    notes = "".join(f"# line {i} of the notes\n" for i in range(30))
+    texts = {1: f"{key} {access}", 2: f"{access} {key} {address}", 3: f"id = {access}\n{notes}key: {key}\n{notes}at = {address}\n",
+             4: f"id = {access}\nzone = a\n \n{notes}\nkey: {key}\nzone = b\n", 5: f"{address} " + "far " * 60 + f"{key} {access}"}
+    found = {r.id: [texts[r.id][s.begin:s.end] for s in r.spans]
+             for r in secret_scan.find_secrets(rows("doc_id long, text string", *texts.items())).collect()}
+    assert found == {1: [key, access], 2: [access, key, address], 3: [access, key, address], 4: [access], 5: [key, access]}
+
+
 def test_nearest_equals_brute_force(spark, rows, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD", 300)
     monkeypatch.setattr(top_k, "BLOCK", 20)
