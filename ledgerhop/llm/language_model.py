@@ -1,31 +1,40 @@
 """Language model: hashed maximum entropy with a class-factored softmax.
 
 A text is its words and one end.  The probability of a token given the two
-before it is a product.  First comes the token's class (how it ends), then its
-slot in the class: one of the class's most frequent words, or the slot of all
-others.  Both are softmaxes over hashed features: the word before, the word
-before that (a skip), and both (an n-gram).  A word without a slot of its own
-has the remaining factor from its count in the corpus.
+before it is a product of softmaxes.  First comes the token's class (how it
+ends), then its slot in the class: one of the class's most frequent words, or the
+slot of all others.  Those are dealt into groups, and a last pair of softmaxes
+finds the word in its group.  All use hashed features: the word before, the word
+before that (a skip), and both (an n-gram).
+
+Every task holds the weights down to the choice of a group.  The rest, which is
+most of the model, is partitioned by group: each group's tokens meet in one
+task, which learns the group's own weights and scores with them.  Groups and
+weights grow with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerhop.llm.shared import settled
 from ledgerhop.llm.words import scramble, slices, words_of
 
 CLASSES = SLOTS = 32
-CLASS_ROWS, SLOT_ROWS = 1 << 13, 1 << 14   # rows of weights that features share
-HEAD = 1 << 18                             # most frequent words, sent to every task
+BITS = 5                                   # of a key that name a class, and that name each further choice
+GROUP_WORDS = 1 << 14                      # most words in a group, on average
+HEAD = 1 << 18                             # most frequent words, among which those with a slot are found
 ROUNDS = 2                                 # parts of the corpus; the tasks' weights are averaged after each
 BLOCK, STEP = 1 << 14, 0.15                # tokens in a gradient step, and its size
 HELD_COUNTS = 1 << 20                      # distinct words counted in a task before they are passed on
+HELD_EVENTS = 1 << 20                      # tokens without a slot that a task holds before they are passed on
 BLOCKS = 16                                # pieces in which weights travel
 
 _END = np.uint64(31)                       # key of the end of a text; also stands before its first word
@@ -52,16 +61,6 @@ def contexts(key: np.ndarray, text: np.ndarray) -> np.ndarray:
     return scramble(np.stack([before[0] ^ _SALTS[0], before[1] ^ _SALTS[1], before[0] * _SALTS[2] ^ scramble(before[1])]))
 
 
-@dataclass
-class Weights:
-    """Constant and feature weights of both softmaxes."""
-
-    class_constant: np.ndarray
-    slot_constant: np.ndarray
-    classes: np.ndarray = field(default_factory=lambda: np.zeros((CLASS_ROWS, CLASSES), np.float32))
-    slots: np.ndarray = field(default_factory=lambda: np.zeros((SLOT_ROWS, SLOTS), np.float32))
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
@@ -69,48 +68,89 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _rows(hashes: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of weights of each feature, for the class and for the slot in the token's class."""
-    slot = (hashes ^ (kind.astype(np.uint64) + np.uint64(1)) * _SALTS[1]) * _SALTS[2]
-    return ((hashes >> np.uint64(32)) % np.uint64(CLASS_ROWS)).astype(np.int64), (slot >> np.uint64(50)).astype(np.int64)
-
-
-def _predict(weights: Weights, rows: tuple[np.ndarray, np.ndarray], kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    by_class, by_slot = rows
-    return (_softmax(weights.class_constant + weights.classes[by_class[0]] + weights.classes[by_class[1]] + weights.classes[by_class[2]]),
-            _softmax(weights.slot_constant[kind] + weights.slots[by_slot[0]] + weights.slots[by_slot[1]] + weights.slots[by_slot[2]]))
-
-
-def _step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
-    """One gradient step on the rows of each feature, shorter where a row has moved before."""
-    for row in rows:
-        order = np.argsort(row.astype(np.uint16), kind="stable")  # short numbers are sorted by radix
-        starts = np.flatnonzero(np.append(True, np.diff(row[order]) > 0))
-        touched, total = row[order][starts], np.add.reduceat(slope[order], starts)
-        seen[touched] += (total ** 2).mean(axis=1)
-        table[touched] -= STEP * total / np.sqrt(seen[touched])[:, None]
+@dataclass
+class Softmaxes:
+    """Softmaxes (nodes) of equal width that share one table of feature weights."""
+
+    constants: np.ndarray   # a row for each node
+    table: np.ndarray       # a row for each hash value; their number is a power of two
+
+    @classmethod
+    def of_counts(cls, counts: np.ndarray, rows: float) -> Softmaxes:
+        """Softmaxes that follow ``counts`` until they learn, with at least ``rows`` rows of weights."""
+        counts = np.maximum(counts, 1e-9)
+        return cls(np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
+                   np.zeros((1 << int(np.ceil(np.log2(max(rows, 2)))), counts.shape[1]), np.float32))
+
+    def rows(self, hashes: np.ndarray, node: np.ndarray) -> np.ndarray:
+        mixed = (hashes ^ (node.astype(np.uint64) + np.uint64(1)) * _SALTS[1]) * _SALTS[2]
+        return (mixed >> np.uint64(65 - len(self.table).bit_length())).astype(np.int64)
+
+    def predict(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return _softmax(self.constants[node] + self.table[rows[0]] + self.table[rows[1]] + self.table[rows[2]])
+
+    def log10(self, hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Log probability of the choices ``right``."""
+        own = np.empty(len(node))
+        for at in range(0, len(node), BLOCK):
+            part = slice(at, at + BLOCK)
+            found = self.predict(self.rows(hashes[:, part], node[part]), node[part])
+            own[part] = np.log10(np.maximum(found[np.arange(len(found)), right[part]], 1e-30))
+        return own
+
+    def learn(self, seen: np.ndarray, hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> None:
+        """One gradient step on the rows of each feature, shorter where a row has moved before."""
+        rows = self.rows(hashes, node)
+        slope = self.predict(rows, node)
+        slope[np.arange(len(node)), right] -= 1
+        for row in rows:
+            short = row.astype(np.uint16) if len(self.table) <= 1 << 16 else row   # short numbers are sorted by radix
+            order = np.argsort(short, kind="stable")
+            starts = np.flatnonzero(np.append(True, np.diff(row[order]) > 0))
+            touched, total = row[order][starts], np.add.reduceat(slope[order], starts)
+            seen[touched] += (total ** 2).mean(axis=1)
+            self.table[touched] -= STEP * total / np.sqrt(seen[touched])[:, None]
+
+    def unmoved(self) -> np.ndarray:
+        """What ``learn`` takes as ``seen`` at first."""
+        return np.full(len(self.table), 1e-3, np.float32)
 
 
 @dataclass
 class Corpus:
-    """What the counts of the training texts say, in bounded size."""
+    """What the training texts say about classes, slots and groups."""
 
     tokens: int            # all training tokens
     words: int             # distinct ones
-    head: np.ndarray       # keys of the most frequent tokens, in order
+    named: np.ndarray      # keys of the tokens with a slot of their own, in order
     counts: np.ndarray
-    slots: np.ndarray      # slot of each head token, 0 for the slot of all others
-    others: np.ndarray     # of each class: tokens and distinct words in slot 0, and one for unseen words
-    weights: Weights | None = None
+    slots: np.ndarray
+    levels: int            # choices that lead from a class to a group
+    weights: Softmaxes     # node 0 chooses the class, the next ones the slot in each class, the others lead to groups
 
     def look_up(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count and slot of each token; both 0 outside the head."""
-        if not len(self.head):
+        """Count and slot of each token; both 0 for those without a slot of their own."""
+        if not len(self.named):
             return np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
-        at = np.minimum(np.searchsorted(self.head, key), len(self.head) - 1)
-        found = self.head[at] == key
+        at = np.minimum(np.searchsorted(self.named, key), len(self.named) - 1)
+        found = self.named[at] == key
         return np.where(found, self.counts[at], 0), np.where(found, self.slots[at], 0)
 
+    def group(self, key: np.ndarray) -> np.ndarray:
+        return (key & np.uint64((1 << BITS * (self.levels + 1)) - 1)).astype(np.int64)
+
+    def choices(self, key: np.ndarray, slot: np.ndarray) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray]]:
+        """Which tokens make each choice, at which node, and what is right."""
+        kind = (key & np.uint64(CLASSES - 1)).astype(np.int64)
+        yield slice(None), np.zeros(len(key), np.int64), kind
+        yield slice(None), kind + 1, slot
+        others, first = np.flatnonzero(slot == 0), 1 + CLASSES
+        group = self.group(key[others])
+        for level in range(1, self.levels + 1):
+            nodes = 1 << BITS * level
+            yield others, first + (group & nodes - 1), group >> BITS * level & SLOTS - 1
+            first += nodes
+
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``key`` and ``n`` of every distinct token in ``texts`` (text)."""
@@ -130,53 +170,51 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def describe(counts: DataFrame) -> Corpus:
-    """The totals and the head of a table of token counts."""
-    kind = F.col("key").bitwiseAND(CLASSES - 1)
-    totals = np.zeros((2, CLASSES), np.int64)
-    for row in counts.groupBy(kind.alias("kind")).agg(F.sum("n"), F.count("*")).collect():
-        totals[:, row[0]] = row[1:]
+    """The totals of a table of token counts, and the tokens that get a slot."""
+    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    levels = 1
+    while words > GROUP_WORDS << BITS * (levels + 1):
+        levels += 1
+    size = 1 << BITS * (levels + 1)
+    others = np.ones(size)   # of each group: tokens and distinct words, and one for unseen words
+    for row in counts.groupBy(F.col("key").bitwiseAND(size - 1).alias("group")).agg((F.sum("n") + F.count("*")).alias("n")).collect():
+        others[row.group] += row.n
     top = counts.orderBy(F.desc("n"), "key").limit(HEAD).toArrow()
     keys, times = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    slots, free = np.zeros(len(keys), np.int64), np.ones(CLASSES, np.int64)
-    kinds = (keys & np.uint64(CLASSES - 1)).astype(np.int64)
-    for group in range(CLASSES):
-        own = np.flatnonzero(kinds == group)[:SLOTS - 1]
+    slots, kinds = np.zeros(len(keys), np.int64), (keys & np.uint64(CLASSES - 1)).astype(np.int64)
+    for kind in range(CLASSES):
+        own = np.flatnonzero(kinds == kind)[:SLOTS - 1]
         slots[own] = np.arange(1, len(own) + 1)
-        free[group] = len(own) + 1
-    named = slots > 0
-    slot_counts = np.full((CLASSES, SLOTS), 1e-9)
-    slot_counts[kinds[named], slots[named]] = times[named]
-    rest = totals - np.stack([np.bincount(kinds[named], times[named], CLASSES), np.bincount(kinds[named], minlength=CLASSES)]).astype(np.int64)
-    slot_counts[:, 0] = rest[0] + 1
-    constants = [np.log((x / x.sum(axis=-1, keepdims=True))).astype(np.float32) for x in (totals[0] + 1.0, slot_counts)]
-    order = np.argsort(keys)
-    return Corpus(int(totals[0].sum()), int(totals[1].sum()), keys[order], times[order], slots[order], rest.sum(axis=0) + 1,
-                  Weights(*constants))
+    named = np.flatnonzero(slots)
+    named = named[np.argsort(keys[named])]
+    keys, times, slots, kinds = keys[named], times[named], slots[named], kinds[named]
+    np.subtract.at(others, (keys & np.uint64(size - 1)).astype(np.int64), times + 1)
+    by_slot = np.zeros((CLASSES, SLOTS))
+    by_slot[kinds, slots] = times
+    by_slot[:, 0] = others.reshape(-1, CLASSES).sum(axis=0)
+    to_groups = [others.reshape(-1, 1 << BITS * (level + 1)).sum(axis=0).reshape(SLOTS, -1).T for level in range(1, levels + 1)]
+    nodes = np.concatenate([by_slot.sum(axis=1)[None], by_slot, *to_groups])
+    return Corpus(tokens, words, keys, times, slots, levels, Softmaxes.of_counts(nodes, max(1 << 14, 2 * tokens ** 0.5)))
 
 
 def train_round(texts: DataFrame, corpus: Corpus) -> Corpus:
     """Each task takes gradient steps on its own texts; the weights are averaged by tokens seen."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = replace(corpus.weights, classes=corpus.weights.classes.copy(), slots=corpus.weights.slots.copy())
-        seen = [np.full(len(x), 1e-3, np.float32) for x in (weights.classes, weights.slots)]
-        total = 0
+        weights = replace(corpus.weights, table=corpus.weights.table.copy())
+        seen, total = weights.unmoved(), 0
         for part in slices(batches, "text"):
             key, text = tokens(part["text"])
             slot, hashes = corpus.look_up(key)[1], contexts(key, text)
             for at in range(0, len(key), BLOCK):
-                kind = (key[at:at + BLOCK] & np.uint64(CLASSES - 1)).astype(np.int64)
-                rows = _rows(hashes[:, at:at + BLOCK], kind)
-                slopes = _predict(weights, rows, kind)
-                for slope, right in zip(slopes, (kind, slot[at:at + BLOCK])):
-                    slope[np.arange(len(kind)), right] -= 1
-                for table, old, row, slope in zip((weights.classes, weights.slots), seen, rows, slopes):
-                    _step(table, old, row, slope)
+                block = slice(at, at + BLOCK)
+                for chosen, node, right in corpus.choices(key[block], slot[block]):
+                    if len(node):
+                        weights.learn(seen, hashes[:, block][:, chosen], node, right)
             total += len(key)
         if total:
-            moved = np.concatenate([weights.classes.ravel(), weights.slots.ravel()]).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(BLOCKS)), pa.array(np.full(BLOCKS, total)),
-                 pa.array([x.tobytes() for x in np.split(moved, BLOCKS)], pa.binary())], ["block", "tokens", "weights"])
+                 pa.array([x.tobytes() for x in np.split(weights.table, BLOCKS)], pa.binary())], ["block", "tokens", "weights"])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, tuple[int, np.ndarray]] = {}
@@ -194,8 +232,50 @@ def train_round(texts: DataFrame, corpus: Corpus) -> Corpus:
     if not moved:
         return corpus
     flat = np.concatenate([np.frombuffer(row.weights, np.float32) for row in sorted(moved, key=lambda row: row.block)])
-    classes, slots = np.split(flat, [CLASS_ROWS * CLASSES])
-    return replace(corpus, weights=replace(corpus.weights, classes=classes.reshape(-1, CLASSES), slots=slots.reshape(-1, SLOTS)))
+    return replace(corpus, weights=replace(corpus.weights, table=flat.reshape(corpus.weights.table.shape)))
+
+
+# Tokens without a slot: key, hashes of the two tokens before, and twice the text's number, plus one in a training text.
+_EVENT = (np.uint64, np.uint32, np.uint32, np.uint32)
+# What a group says of them: the text's number, the token's count in the training texts, and its log probability in the group.
+_FOUND = (np.uint32, np.int64, np.float32)
+
+
+def _packed(columns: list[np.ndarray], kinds: tuple[type, ...]) -> bytes:
+    return b"".join(column.astype(kind).tobytes() for column, kind in zip(columns, kinds))
+
+
+def _unpacked(data: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
+    sizes = [np.dtype(kind).itemsize for kind in kinds]
+    n = len(data) // sum(sizes)
+    return [np.frombuffer(data, kind, n, n * sum(sizes[:i])) for i, kind in enumerate(kinds)]
+
+
+def score_group(key: np.ndarray, one: np.ndarray, two: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count in the training texts and log probability in their group of all tokens of a group.
+
+    The group's words form a square: one softmax finds the row, another the
+    place in it.  All words that no training text has share the last place.
+    """
+    one, two = one.astype(np.uint64), two.astype(np.uint64)
+    hashes = np.stack([scramble(one ^ _SALTS[0]), scramble(two ^ _SALTS[1]), scramble(one << np.uint64(32) | two)])
+    words, word = np.unique(key, return_inverse=True)
+    counts = np.bincount(word[training], minlength=len(words))
+    known = counts > 0
+    place = np.where(known, np.cumsum(known) - 1, known.sum())[word]
+    width = int(np.ceil(np.sqrt(known.sum() + 1)))
+    square = np.zeros(width * width)
+    square[:known.sum() + 1] = np.append(counts[known], 0) + 1
+    square = square.reshape(width, width)
+    weights = Softmaxes.of_counts(np.concatenate([square.sum(axis=1)[None], square]), training.sum() / 8)
+    seen, learnt = weights.unmoved(), np.flatnonzero(training)
+    row, column = place // width, place % width
+    if width > 1:
+        for at in range(0, len(learnt), BLOCK):
+            part = learnt[at:at + BLOCK]
+            weights.learn(seen, hashes[:, part], np.zeros(len(part), np.int64), row[part])
+            weights.learn(seen, hashes[:, part], row[part] + 1, column[part])
+    return counts[word], weights.log10(hashes, np.zeros(len(key), np.int64), row) + weights.log10(hashes, row + 1, column)
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -216,41 +296,80 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     for part in range(ROUNDS):
         corpus = train_round(learnt.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == part).select("text"), corpus)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = "part long, bucket long, data binary, texts array<struct<id: long, training: boolean, n_tokens: long, n_known: long, seen: double, own: double>>"
+    names, text_type = ["part", "bucket", "data", "texts"], pa.struct(
+        [("id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("seen", pa.float64()), ("own", pa.float64())])
+
+    def rows_of(part: list[int], bucket: list[int], data: list[bytes | None], texts: list[pa.Array | None]) -> pa.RecordBatch:
+        sizes = np.cumsum([0, *(0 if x is None else len(x) for x in texts)])
+        values = pa.concat_arrays([pa.array([], text_type), *(x for x in texts if x is not None)])
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(bucket, pa.int64()), pa.array(data, pa.binary()),
+                                           pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), values)], names)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score down to the groups; one row for the texts of a part, and one for each group's tokens in them."""
+        part, held, whole = TaskContext.get().partitionId() << 32, [], []
+
+        def out() -> pa.RecordBatch:
+            events = [np.concatenate(x) for x in zip(*held)]
+            group = corpus.group(events[0])
+            order = np.argsort(group, kind="stable")
+            found, starts = np.unique(group[order], return_index=True)
+            events = [x[order] for x in events]
+            data = [_packed([x[a:b] for x in events], _EVENT) for a, b in zip(starts, [*starts[1:], len(order)])]
+            return rows_of([part] * (len(found) + 1), [-1 - part, *found.tolist()], [None, *data], [pa.concat_arrays(whole), *[None] * len(found)])
+
         for batch in slices(batches, "text"):
             key, text = tokens(batch["text"])
-            count, slot = corpus.look_up(key)
-            kind, hashes = (key & np.uint64(CLASSES - 1)).astype(np.int64), contexts(key, text)
-            own = np.empty(len(key))
-            for at in range(0, len(key), BLOCK):
-                part = slice(at, at + BLOCK)
-                by_class, by_slot = _predict(corpus.weights, _rows(hashes[:, part], kind[part]), kind[part])
-                index = np.arange(len(by_class))
-                own[part] = np.log10(np.maximum(by_class[index, kind[part]], 1e-30)) + np.log10(np.maximum(by_slot[index, slot[part]], 1e-30))
-            seen = np.log10(count + 1.0)
-            own += np.where(slot == 0, seen - np.log10(corpus.others[kind]), 0)
-            n = batch.num_rows
+            (count, slot), hashes = corpus.look_up(key), contexts(key, text)
+            own = np.zeros(len(key))
+            for chosen, node, right in corpus.choices(key, slot):
+                own[chosen] += corpus.weights.log10(hashes[:, chosen], node, right)
+            seen, n = np.where(slot > 0, np.log10(count + 1.0), 0), batch.num_rows
             sums = [np.bincount(text, x, n) for x in (np.ones(len(key)), count > 0, seen, own)]
-            rare = np.flatnonzero(count == 0)
-            whole = pa.StructArray.from_arrays(
-                [batch["id"], batch["training"], *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
-                ["id", "training", "n_tokens", "n_known", "seen", "own"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([batch["row"], batch["row"].take(pa.array(text[rare]))]),
-                 pa.array(np.concatenate([np.arange(n), key[rare].view(np.int64)])),
-                 pa.concat_arrays([whole, pa.nulls(len(rare), whole.type)])], ["row", "key", "whole"])
-
-    scored = texts.withColumn("row", F.xxhash64("id", "text")).mapInArrow(
-        score, "row long, key long, whole struct<id: long, training: boolean, n_tokens: long, n_known: long, seen: double, own: double>")
-    rare = F.when(F.col("whole").isNull(), F.col("n"))     # counts of words outside the head
-    summed = (scored.join(counts, "key", "left").groupBy("row").agg(
-        F.count("whole").alias("copies"), F.max("whole.id").alias("id"), F.max("whole.training").alias("training"),
-        F.sum("whole.n_tokens").alias("n_tokens"), (F.coalesce(F.sum("whole.n_known"), F.lit(0)) + F.count(rare)).alias("n_known"),
-        F.sum("whole.seen").alias("seen"), F.sum("whole.own").alias("own"), F.coalesce(F.sum(F.log10(rare + 1)), F.lit(0.0)).alias("rare")))
-    each = lambda name: (F.col(name) / F.col("copies")).cast("long")  # repeated rows were summed together
+            others, before = np.flatnonzero(slot == 0), sum(map(len, whole))
+            training = batch["training"].to_numpy(zero_copy_only=False).astype(np.int64)
+            held.append([key[others], *(hashes[:2, others] >> np.uint64(32)), 2 * (text[others] + before) + training[text[others]]])
+            whole.append(pa.StructArray.from_arrays(
+                [batch["id"], batch["training"], *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])], fields=list(text_type)))
+            if sum(len(x[0]) for x in held) > HELD_EVENTS:
+                yield out()
+                part, held, whole = part + 1, [], []
+        if whole:
+            yield out()
+
+    def by(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+        rows = ((part, bucket, data, texts) for batch in batches for part, bucket, data, texts in zip(
+            batch["part"].to_pylist(), batch["bucket"].to_pylist(), batch["data"].to_pylist(), batch["texts"]))
+        return groupby(rows, key=lambda row: row[names.index(column)])
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Learn each group's weights and score its tokens; rows of texts pass unchanged."""
+        for bucket, rows in by("bucket", batches):
+            part, _, data, texts = zip(*rows)
+            if bucket < 0:
+                yield rows_of(part, [bucket] * len(part), data, [x.values for x in texts])
+                continue
+            events = [_unpacked(x, _EVENT) for x in data]
+            key, one, two, text = (np.concatenate(x) for x in zip(*events))
+            found = [text >> 1, *score_group(key, one, two, text % 2 == 1)]
+            ends = np.cumsum([len(x[0]) for x in events])
+            yield rows_of(part, [bucket] * len(part), [_packed([x[b - len(e[0]):b] for x in found], _FOUND) for e, b in zip(events, ends)], [None] * len(part))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add what the groups say to the texts of each part, which come first."""
+        for _, rows in by("part", batches):
+            fields = next(rows)[3].values.flatten()
+            sums = [x.to_numpy().copy() for x in fields[3:]]
+            for _, _, data, _ in rows:
+                text, count, own = _unpacked(data, _FOUND)
+                for total, x in zip(sums, (count > 0, np.log10(count + 1.0), own)):
+                    total += np.bincount(text, x, len(total)).astype(total.dtype)
+            yield pa.RecordBatch.from_arrays([*fields[:3], *map(pa.array, sums)], [x.name for x in text_type])
+
+    scored = (texts.mapInArrow(begin, parts).repartition("bucket").sortWithinPartitions("bucket", "part").mapInArrow(within, parts)
+              .repartition("part").sortWithinPartitions("part", "bucket")
+              .mapInArrow(finish, "id long, training boolean, n_tokens long, n_known long, seen double, own double"))
     unseen = float(np.log10(corpus.tokens + corpus.words + 1))
-    return (summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("id", (~F.col("training")).alias("held_out"), each("n_tokens").alias("n_tokens"), each("n_known").alias("n_known"),
-                    F.lit(corpus.tokens).cast("long").alias("train_tokens"),
-                    ((F.col("seen") + F.col("rare") - F.col("n_tokens") * unseen) / F.col("copies")).alias("base_score"),
-                    ((F.col("own") + F.col("rare")) / F.col("copies")).alias("score")))
+    return scored.select("id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"),
+                         (F.col("seen") - F.col("n_tokens") * unseen).alias("base_score"), F.col("own").alias("score"))

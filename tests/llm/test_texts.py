@@ -90,6 +90,20 @@ def test_model_predicts_held_out_text_better_than_counts(rows):
     assert language_model.score_texts(rows(DOCS), F.lit(True)).collect() == []
 
 
+def test_context_decides_between_rare_words(rows):
+    random.seed(8)
+    pairs = [(f"a{i}x", f"b{i}x") for i in range(300)]   # all of one class, so most have no slot of their own
+    fixed = lambda n: " ".join(" ".join(pair) for pair in random.choices(pairs, k=n))
+    docs = [(i, fixed(400), None, 0) for i in range(150)]
+    likely = [random.choice(pairs) for _ in range(300)]
+    seconds = [b for _, b in likely]
+    docs += [(1000, " ".join(f"{a} {b}" for a, b in likely), None, 0),
+             (1001, " ".join(f"{a} {b}" for (a, _), b in zip(likely, seconds[1:] + seconds[:1])), None, 0)]
+    found = {r.id: r for r in language_model.score_texts(rows(DOCS, *docs), F.col("doc_id") < 1000).where("held_out").collect()}
+    assert math.isclose(found[1000].base_score, found[1001].base_score)
+    assert found[1000].score - found[1001].score > 0.2 * 300
+
+
 def test_quality_of_unseen_texts(rows):
     random.seed(6)
     words = [a + b + c for a in "bdfg" for b in "aeiou" for c in "lmnr"]
