@@ -21,9 +21,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerhop.llm.shared import tidy
 from ledgerhop.llm.words import slices
 
-MOST_KNOWN = 500_000    # distinct words whose tokens a task remembers
+MOST_KNOWN = 200_000    # distinct words whose tokens a task remembers
 SLICE_BYTES = 1 << 20
 
 _NONE = np.int64(1 << 40)
@@ -129,11 +130,21 @@ class Encoder:
 
     def __init__(self, model: WordBpe):
         self.model = model
-        self.forget()
+        self.known: dict[str, int] = {}   # what stands between spaces, and its place in sizes
+        self.ids, self.sizes, self.uses = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}   # what stands between spaces, and its place in sizes
-        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        """Keep only the words used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:MOST_KNOWN // 2])
+        words = list(self.known)
+        self.ids, self.sizes, self.uses = self.tokens(kept), self.sizes[kept], self.uses[kept] // 2
+        self.known = {words[old]: new for new, old in enumerate(kept.tolist())}
+
+    def tokens(self, word: np.ndarray) -> np.ndarray:
+        """Tokens of some known words, one word after the other."""
+        begin, size = (np.cumsum(self.sizes) - self.sizes)[word], self.sizes[word]
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(begin - ends + size, size) + np.arange(size.sum())]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in one array, and where each text's begin and end."""
@@ -150,10 +161,9 @@ class Encoder:
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         self.sizes = np.concatenate([self.sizes, np.bincount(owner, sizes, len(new)).astype(np.int64)])
         word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
-        begin, size = (np.cumsum(self.sizes) - self.sizes)[word], self.sizes[word]
-        ends = np.append(0, np.cumsum(size))
-        ids = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
-        return ids, ends[np.append(0, np.cumsum([len(text) for text in parts], dtype=np.int64))]
+        self.uses = np.bincount(word, minlength=len(self.known)) + np.append(self.uses, np.zeros(len(new), np.int64))
+        ends = np.append(0, np.cumsum(self.sizes[word]))
+        return self.tokens(word), ends[np.append(0, np.cumsum([len(text) for text in parts], dtype=np.int64))]
 
 
 def encode_decode(docs: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -176,4 +186,4 @@ def encode_decode(docs: DataFrame, definition: str, id_column: str = "doc_id", t
                 ["id", "ids", "decoded"])
 
     return (docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-            .mapInArrow(run, f"id {docs.schema[id_column].dataType.simpleString()}, ids array<int>, decoded string"))
+            .mapInArrow(tidy(run), f"id {docs.schema[id_column].dataType.simpleString()}, ids array<int>, decoded string"))

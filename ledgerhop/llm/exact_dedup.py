@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerhop.llm.shared import settled, spread
+from ledgerhop.llm.shared import settled, spread, tidy
+from ledgerhop.llm.words import slices
 
 MEAN_CHUNK = 4096                   # bytes, a power of two
 SHORTEST, LONGEST = 1024, 32768
+SLICE_BYTES = 4 << 20               # text whose chunks a task compares before it passes them on
 
 _WINDOW = 8                         # bytes that decide on a cut
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -66,18 +68,18 @@ def recipes(texts: DataFrame, seed: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(digests, pa.string()), pa.array(lists, pa.list_(pa.binary()))],
                                              ["id", "text_sha256", "recipe"])
 
-    return texts.mapInArrow(run, "id long, text_sha256 string, recipe array<binary>")
+    return texts.mapInArrow(tidy(run), "id long, text_sha256 string, recipe array<binary>")
 
 
 def ambiguous(texts: DataFrame, seed: int) -> DataFrame:
     """Identifiers that stand for several different chunks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = list({chunk for text in batch[1] for chunk in chunks(normalised(text.as_py()))})
+        for batch in slices(batches, "text", SLICE_BYTES):
+            distinct = list({chunk for text in batch["text"] for chunk in chunks(normalised(text.as_py()))})
             own = [_identifier(chunk, seed) for chunk in distinct]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in (own, distinct)], ["identifier", "chunk"])
 
-    return (texts.mapInArrow(run, "identifier binary, chunk binary").groupBy("identifier")
+    return (texts.mapInArrow(tidy(run), "identifier binary, chunk binary").groupBy("identifier")
             .agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low <> high").select("identifier"))
 
 
@@ -93,7 +95,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Should an identifier stand for two different chunks, all identifiers are
     computed anew with another seed.
     """
-    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string").alias("text"))
     seed = next(seed for seed in count() if ambiguous(texts, seed).isEmpty())
     listed = settled(recipes(texts, seed))
     groups = listed.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerhop.llm.components import connected_components
-from ledgerhop.llm.shared import settled, spread
+from ledgerhop.llm.shared import settled, spread, tidy
 
 MAX_BITS = 4                       # most differing bits that the keys below are complete for
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
 
+AT_ONCE = 20_000                   # fingerprints of one key that a task compares with each other
+FEW = 8                            # up to so many, pairs of all keys are compared together
+
 GOLAY = 0xC75                      # generator polynomial of the (23, 12) code
 
 
@@ -82,7 +85,7 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int
             yield pa.RecordBatch.from_arrays([batch[0], prints], ["id", "fingerprint"])
 
     return (docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-            .mapInArrow(run, "id long, fingerprint long"))
+            .mapInArrow(tidy(run), "id long, fingerprint long"))
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,49 +111,87 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", *batch.schema.names])
 
 
-def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _spanning_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Just enough links to connect what close fingerprints connect: each is compared with those not reached yet."""
+    left, right, reached = [], [], []
+    while len(prints):
+        if reached:
+            node = reached.pop()
+        else:
+            node, prints = prints[0], prints[1:]
+        close = np.bitwise_count(prints ^ node) <= max_bits
+        if close.any():
+            found, prints = prints[close], prints[~close]
+            left.append(np.full(len(found), node))
+            right.append(found)
+            reached.extend(found)
+    none = np.zeros(0, np.uint64)
+    return np.concatenate([none, *left]), np.concatenate([none, *right])
+
+
+def _links_by_key(key: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows of equal keys, which lie together."""
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(starts, len(key)))
+    found = [_spanning_links(prints[a:a + n], max_bits) for a, n in zip(starts[sizes > FEW].tolist(), sizes[sizes > FEW].tolist())]
+    few = np.repeat(sizes <= FEW, sizes)
+    key, prints = key[few], prints[few]
+    for step in range(1, FEW):
+        pair = np.flatnonzero(key[step:] == key[:-step])
+        pair = pair[np.bitwise_count(prints[pair] ^ prints[pair + step]) <= max_bits]
+        found.append((prints[pair], prints[pair + step]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def close_links(prints: DataFrame, max_bits: int = MAX_BITS, at_once: int = AT_ONCE) -> DataFrame:
     """Links (a, b) that connect the distinct ``fingerprint`` values within ``max_bits`` of each other.
 
     Not every close pair becomes a link, but whatever close pairs connect is
-    connected by links.  Fingerprints that agree outside ``max_bits`` aligned
-    bits are few, and link to the smallest of them.  What these links connect is
-    a block.  Next, the rows of each join key link to its smallest fingerprint where
-    that is close, which makes the blocks larger.  A join then looks only for
-    links between blocks: within a key, the rows outside one main block meet all
-    others, so a large group of near copies is not compared with itself.
+    connected by links.  Fingerprints are sorted by join key, and each task compares
+    those of one key with each other and passes on links only.  A key with more than
+    ``at_once`` fingerprints is cut into parts, and each two parts meet in a task of
+    their own.
     """
     if not 1 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 1 to {MAX_BITS}")
-    first = settled(
-        prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63), F.lit(max_bits))).alias("shift"))
-        .groupBy("shift", F.expr(f"fingerprint & ~shiftleft({(1 << max_bits) - 1}L, shift)").alias("rest"))
-        .agg(F.collect_list("fingerprint").alias("near")).where("size(near) > 1")
-        .select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a <> b"))
-    blocks = settled(_in_blocks(prints, connected_components(first)))
-    mixed = settled(_mixed_keys(blocks.mapInArrow(_keys, "key long, fingerprint long, block long, large boolean")))
-    close = f"bit_count({{}} ^ {{}}) <= {max_bits}"
-    first = first.union(settled(mixed.where("fingerprint <> hub").where(close.format("fingerprint", "hub"))
-                                .select("fingerprint", "hub").distinct()))
-    mixed = settled(_mixed_keys(_in_blocks(mixed.select("key", "fingerprint"), connected_components(first))))
-    second = (mixed.where("block <> main").alias("a").join(
-        mixed.alias("b"), F.expr("a.key = b.key AND a.block <> b.block AND (b.block = b.main OR a.fingerprint < b.fingerprint) AND "
-                                 + close.format("a.fingerprint", "b.fingerprint")))
-              .selectExpr("a.fingerprint AS a", "b.fingerprint AS b"))
-    return first.union(second)
-
-
-def _in_blocks(prints: DataFrame, found: DataFrame) -> DataFrame:
-    """``prints`` with the ``block`` of each fingerprint, and whether it is ``large``: holds more than one."""
-    return prints.join(spread(found), F.col("fingerprint") == F.col("node"), "left").select(
-        *prints.columns, F.coalesce("component", "fingerprint").alias("block"), F.col("node").isNotNull().alias("large"))
-
-
-def _mixed_keys(keys: DataFrame) -> DataFrame:
-    """The rows of keys that several blocks share, with the key's ``main`` block and its smallest fingerprint, the ``hub``."""
-    shared = keys.groupBy("key").agg(
-        F.min("block").alias("low"), F.max("block").alias("high"), F.max(F.when(F.col("large"), F.col("block"))).alias("main"),
-        F.min("fingerprint").alias("hub")).where("low <> high")
-    return keys.join(shared.select("key", F.coalesce("main", "high").alias("main"), "hub"), "key")
+
+    def output(a: np.ndarray, b: np.ndarray | None = None, key: int | None = None, part: int = 0) -> pa.RecordBatch:
+        right = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b.view(np.int64))
+        keys = pa.nulls(len(a), pa.int64()) if key is None else pa.array(np.full(len(a), key))
+        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), right, keys, pa.array(np.full(len(a), part, np.int32))], ["a", "b", "key", "part"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, seen = np.zeros(0, np.int64), np.zeros(0, np.uint64)   # rows of the last key, which may go on
+        cut, part = None, 0                                         # the key that is being cut, and its parts so far
+        for batch in batches:
+            key = np.append(key, batch["key"].to_numpy())
+            seen = np.append(seen, batch["fingerprint"].to_numpy().view(np.uint64))
+            if cut is not None:
+                end = int(np.searchsorted(key, cut, "right"))
+                yield output(seen[:end], key=cut, part=part)
+                key, seen, part = key[end:], seen[end:], part + 1
+            if len(key):
+                last = int(np.searchsorted(key, key[-1]))
+                yield output(*_links_by_key(key[:last], seen[:last], max_bits))
+                key, seen, cut = key[last:], seen[last:], None
+            if len(key) > at_once:
+                cut, part = int(key[0]), 1
+                yield output(seen, key=cut)
+                key, seen = key[:0], seen[:0]
+        yield output(*_links_by_key(key, seen, max_bits))
+
+    def compare_parts(rows: pa.Table) -> pa.Table:
+        a, b = _spanning_links(rows["a"].to_numpy().view(np.uint64), max_bits)
+        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
+
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = spread(prints.select("fingerprint")).mapInArrow(tidy(_keys), "key long, fingerprint long")
+    found = settled(keys.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(tidy(compare), "a long, b long, key long, part int"))
+    parts = found.where("key IS NOT NULL")
+    other = F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")
+    meeting = (parts.join(parts.groupBy("key").agg(F.max("part").alias("last")), "key").select("a", "key", "part", other)
+               .groupBy("key", F.least("part", "other"), F.greatest("part", "other")).applyInArrow(compare_parts, "a long, b long"))
+    return found.where("key IS NULL").select("a", "b").union(meeting).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

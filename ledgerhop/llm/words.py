@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute
 
-SLICE_BYTES = 2 << 20   # text handled at once; a longer single text is a slice of its own
+SLICE_BYTES = 1 << 19   # text handled at once; a longer single text is a slice of its own
+KEPT_POWERS = 1 << 20   # powers that a worker keeps; those for longer texts are made anew
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -58,12 +59,21 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
                 yield batch.slice(a, b - a)
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers, at least ``size`` of them, of the base and of its inverse."""
+    return _kept_powers() if size <= KEPT_POWERS else _first_powers(size)
+
+
+def _first_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
         return tuple(np.multiply.accumulate(np.full(size, base)) for base in (_BASE, _BASE_INVERSE))
 
 
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _first_powers(KEPT_POWERS)
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values in which each input bit moves about half of the output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -85,7 +95,7 @@ def words_of(column: pa.Array) -> Words:
     edges = edges[edges > 0] - 1
     ends[edges] = inside[edges]
     start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _powers(max(1 << 22, 1 << int(len(data)).bit_length()))
+    up, down = _powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
     key = scramble((total[stop] - total[start]) * down[start])

@@ -41,7 +41,10 @@ def test_components_of_chains_stars_and_loops(spark, rows, monkeypatch, task_edg
     assert connected_components(rows("a long, b long")).collect() == []
 
 
-def test_links_connect_what_brute_force_connects(spark, rows):
+@pytest.mark.parametrize("at_once", [3, 20_000])
+def test_links_connect_what_brute_force_connects(spark, rows, at_once):
+    if at_once == 3:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")  # so that keys are cut into parts
     random.seed(3)
     prints = set()
     for _ in range(60):
@@ -53,8 +56,9 @@ def test_links_connect_what_brute_force_connects(spark, rows):
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     for bits in (2, 4):
         want = reachable(signed, lambda a, b: bin((a ^ b) & (1 << 64) - 1).count("1") <= bits)
-        found = dict(connected_components(close_links(rows("fingerprint long", *[(p,) for p in signed]), bits)).collect())
+        found = dict(connected_components(close_links(rows("fingerprint long", *[(p,) for p in signed]), bits, at_once)).collect())
         assert {p: found.get(p, p) for p in signed} == want
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_fingerprint_follows_its_definition():
