@@ -115,9 +115,14 @@ def default_coverage(catalogue: DataFrame) -> DataFrame:
                  F.countDistinct(F.when(counted, F.col("table_name"))).alias("n_tables")))
 
 
-def foreign_keys(catalogue: DataFrame, dialect: str = MYSQL) -> list[dict]:
-    """Declared foreign keys of the catalogue: constraint, child and parent columns."""
-    rows = (catalogue.filter((F.col("source_dialect") == dialect) & F.col("constraint_name").isNotNull())
+def foreign_keys(catalogue: DataFrame, dialect: str = MYSQL, unnamed: bool = False) -> list[dict]:
+    """Declared foreign keys of the catalogue: constraint, child and parent columns.
+
+    A constraint that names no parent table declares no foreign key; with ``unnamed``
+    it is listed all the same.
+    """
+    parent = F.lit(True) if unnamed else F.col("referenced_table_name").isNotNull()
+    rows = (catalogue.filter((F.col("source_dialect") == dialect) & F.col("constraint_name").isNotNull() & parent)
             .select("constraint_name", "table_name", "column_name", "referenced_table_name",
                     "referenced_column_name").distinct().collect())
     return sorted((r.asDict() for r in rows), key=lambda r: r["constraint_name"])
@@ -139,8 +144,8 @@ def foreign_key_orphans(tables: dict[str, DataFrame], catalogue: DataFrame, dial
 
     NULL keys are never orphans; a child stored twice counts once; repeated
     parent keys are harmless (the anti join only asks whether one exists).
-    A parent table that is absent, or that the catalogue leaves unnamed, has
-    no keys, so every non-NULL child key is then an orphan.
+    A parent table that is absent has no keys, so every non-NULL child key is then
+    an orphan.  A constraint that names no parent table gives no row.
     """
     spark = SparkSession.getActiveSession()
     parts = []

@@ -40,7 +40,7 @@ def declared_columns(catalogue: DataFrame) -> DataFrame:
 def refused_foreign_keys(tables: dict[str, DataFrame], catalogue: DataFrame) -> dict[str, str]:
     """Why a database would refuse a declared foreign key, by constraint name."""
     declared = catalogue.filter((F.col("source_dialect") == POSTGRES) & F.col("table_name").isin(*tables))
-    parents = {fk["constraint_name"]: fk["referenced_table_name"] for fk in audit.foreign_keys(declared, POSTGRES)}
+    parents = {fk["constraint_name"]: fk["referenced_table_name"] for fk in audit.foreign_keys(declared, POSTGRES, unnamed=True)}
     refused = {name: f"parent table {parent or 'not named'}, which is not published"
                for name, parent in parents.items() if parent not in tables}
     for row in audit.foreign_key_orphans(tables, declared, POSTGRES).filter("n_orphans > 0").collect():

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhop.operators.conform import dedupe_on_key
+from ledgerhop.operators.versions import distinct_on_key, latest_version
 from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.tables import read_table
 
@@ -18,6 +19,11 @@ def load_each_key_once(tables: dict[str, DataFrame], key: str = "rowid") -> dict
     return {name: dedupe_on_key(df, key) for name, df in tables.items()}
 
 
+def load_latest(tables: dict[str, DataFrame], key: str = "rowid") -> dict[str, DataFrame]:
+    """One row per key: the latest version where rows carry a change stamp, else any of the copies."""
+    return {name: latest_version(df, key) if "tms" in df.columns else distinct_on_key(df, key) for name, df in tables.items()}
+
+
 def write_table_set(tables: dict[str, DataFrame], folder: str, compression: str = "snappy") -> None:
     for_each_table(lambda item: item[1].write.option("compression", compression)
                    .parquet(f"{folder}/{item[0]}.parquet"), sorted(tables.items()))

@@ -1,8 +1,8 @@
--- Distinct child rows per declared foreign key whose non-NULL key has no parent; a constraint
--- whose parent table or column the catalogue leaves unnamed has no parent keys.
+-- Distinct child rows per declared foreign key whose non-NULL key has no parent. A constraint that names
+-- no parent table declares no foreign key; one that names no parent column has no parent keys.
 WITH fk AS (
     SELECT DISTINCT constraint_name, table_name, column_name, referenced_table_name, referenced_column_name
-    FROM source_columns WHERE source_dialect = 'mysql' AND constraint_name IS NOT NULL
+    FROM source_columns WHERE source_dialect = 'mysql' AND constraint_name IS NOT NULL AND referenced_table_name IS NOT NULL
 ), checks AS (
     SELECT 'llx_facture' AS t, 'fk_soc' AS c, 'llx_societe' AS p, 'rowid' AS pc,
            (SELECT count(DISTINCT x.rowid) FROM llx_facture x WHERE x.fk_soc IS NOT NULL
@@ -50,7 +50,7 @@ WITH fk AS (
            (SELECT count(DISTINCT x.rowid) FROM llx_societe x WHERE x.fk_pays IS NOT NULL) AS n_all
 )
 SELECT fk.constraint_name, fk.table_name, fk.column_name,
-       CASE WHEN fk.referenced_table_name IS NULL OR fk.referenced_column_name IS NULL THEN k.n_all ELSE k.n END AS n_orphans
+       CASE WHEN fk.referenced_column_name IS NULL THEN k.n_all ELSE k.n END AS n_orphans
 FROM fk JOIN checks k ON fk.table_name = k.t AND fk.column_name = k.c
- AND (fk.referenced_table_name IS NULL OR fk.referenced_table_name = k.p)
+ AND fk.referenced_table_name = k.p
  AND (fk.referenced_column_name IS NULL OR fk.referenced_column_name = k.pc)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from ledgerhop.plans import mart
 from ledgerhop.plans.conform_jobs import catalogue_rows
 from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.erp import ErpSource
-from ledgerhop.sources.ranges import extract_ranges
+from ledgerhop.sources.ranges import extract_even_slices, extract_ranges
 from ledgerhop.sources.store import HadoopFiles, VersionStore, counts_of, new_version_id
 from ledgerhop.sources.tables import (
     CATALOGUE_TABLE,
@@ -55,6 +56,17 @@ def slice_largest_table(spark: SparkSession, root: str, n: int = 16) -> DataFram
     return extract_ranges(spark, ErpSource(spark, root)["facturedet"], "rowid", n, new_run_folder(spark, "slices"))
 
 
+def slice_every_table(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Every table of the source, extracted in key ranges of nearly equal row counts."""
+    folder = new_run_folder(spark, "even-slices")
+    tables = load_table_set(spark, root, prefix)
+    parts = for_each_table(lambda item: extract_even_slices(item[1], "rowid", f"{folder}/{item[0]}")
+                           .select(F.lit(item[0]).alias("table_name"), "slice", "low_key", "high_key", "n_rows"), sorted(tables.items()))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, slice int, low_key bigint, high_key bigint, n_rows bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def written_with_count(df: DataFrame, folder: str, compression: str = "snappy") -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
     obs = Observation()

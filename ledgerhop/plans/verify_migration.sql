@@ -1,5 +1,5 @@
 -- Counts, lost keys and dangling foreign keys of a key-preserving copy (first version per rowid);
--- a constraint whose parent the catalogue leaves unnamed has no parent keys.
+-- a constraint that names no parent table declares no foreign key.
 WITH c_llx_c_country AS (SELECT DISTINCT * FROM llx_c_country),
 c_llx_facture AS (SELECT * FROM llx_facture QUALIFY row_number() OVER (PARTITION BY rowid ORDER BY tms) = 1),
 c_llx_facture_fourn AS (SELECT DISTINCT * FROM llx_facture_fourn),
@@ -12,7 +12,7 @@ c_llx_societe AS (SELECT DISTINCT * FROM llx_societe),
 c_llx_ticket AS (SELECT DISTINCT * FROM llx_ticket),
 c_llx_user AS (SELECT DISTINCT * FROM llx_user),
 fk AS (SELECT DISTINCT table_name, column_name, referenced_table_name, referenced_column_name
-       FROM source_columns WHERE source_dialect = 'mysql' AND constraint_name IS NOT NULL),
+       FROM source_columns WHERE source_dialect = 'mysql' AND constraint_name IS NOT NULL AND referenced_table_name IS NOT NULL),
 checks AS (
     SELECT 'llx_facture' AS t, 'fk_soc' AS c, x.rowid,
            NOT EXISTS (SELECT 1 FROM c_llx_societe p WHERE p.rowid = x.fk_soc) AS no_parent

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "ledgerhop",
@@ -44,7 +44,7 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="ledgerhop-")
@@ -58,6 +58,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once: written to the shared work folder and read back."""
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 # Tables handled at the same time by jobs that loop over a table set.
 TABLE_CONCURRENCY = 4
 

@@ -10,8 +10,9 @@ statistics) or one JDBC partition with its own ``WHERE`` clause.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -84,3 +85,45 @@ def write_key_slices(df: DataFrame, key: str, n: int, folder: str) -> list[KeySl
     tagged.write.partitionBy("slice").parquet(folder)
     return slices
 
+
+# --- slices of equal row counts -------------------------------------------------------
+
+ROWS_PER_SLICE = 10_000
+ERROR = 100     # a slice misses its row count by about two parts in so many
+
+
+def even_bounds(df: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> list[int]:
+    """Largest key of every slice but the last, so that slices hold nearly equally many rows.
+
+    Each task summarises the keys it reads, and Spark merges the summaries, so the
+    table is neither sorted nor shuffled.
+    """
+    n = -(-df.count() // rows_per_slice)
+    if n < 2:
+        return []
+    found = df.agg(F.percentile_approx(key, [i / n for i in range(1, n)], ERROR * n)).first()[0]
+    return sorted(set(found or []))
+
+
+def slice_number(key: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` lie below a key, found by looking at about twice the square root of them."""
+    step = max(1, isqrt(len(bounds)))
+    every = F.array(*[F.lit(b) for b in bounds]).cast("array<bigint>")
+    coarse = F.array(*[F.lit(b) for b in bounds[step - 1::step]]).cast("array<bigint>")
+    below = F.size(F.filter(coarse, lambda b: b < key)) * step
+    return below + F.size(F.filter(F.slice(every, below + 1, F.lit(step)), lambda b: b < key))
+
+
+def extract_even_slices(df: DataFrame, key: str, folder: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Extract a table into key ranges of nearly equal row counts, one sub-folder each, in one scan.
+
+    Returns ``slice`` (from 0, by ascending key), ``low_key``, ``high_key`` and ``n_rows``,
+    read from the files written.  Rows of one key stay together, so a key with many rows
+    makes its slice larger.  Slices without rows are left out.
+    """
+    if df.isEmpty():
+        return df.sparkSession.createDataFrame([], "slice int, low_key bigint, high_key bigint, n_rows bigint")
+    bounds = even_bounds(df, key, rows_per_slice)
+    df.withColumn("slice", slice_number(F.col(key), bounds)).write.partitionBy("slice").parquet(folder)
+    return (df.sparkSession.read.parquet(folder).groupBy(F.col("slice").cast("int").alias("slice"))
+            .agg(F.min(key).alias("low_key"), F.max(key).alias("high_key"), F.count(F.lit(1)).alias("n_rows")))

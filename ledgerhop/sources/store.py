@@ -3,7 +3,8 @@
 Layout under a store root::
 
     versions/<version>/<table>-<attempt>.parquet   table data, one folder per write attempt
-    versions/<version>/_MANIFEST.json              tables of the version, written last
+    versions/<version>/_MANIFEST.json              tables of the version, written last; a table may
+                                                   consist of an earlier one and layers of changes
     pointer/<sequence>.json                        append-only log; the newest entry is current
 
 A version becomes visible to readers only when a pointer entry names it, and
@@ -130,7 +131,17 @@ class VersionStore:
         return self.files.exists(f"{self.version_folder(version)}/_MANIFEST.json")
 
     def _read(self, where) -> DataFrame:
-        """A table stored in one folder, or in several folders of the same schema."""
+        """A table stored in one folder, in several folders of the same schema, or in layers.
+
+        A layer (``{"key": ..., "removed": folder, "added": folder}``) takes the keys in
+        one folder out of the layers below it and adds the rows of another.
+        """
+        if isinstance(where, dict):
+            table = self._read(where["base"])
+            for layer in where["layers"]:
+                gone = self.spark.read.parquet(layer["removed"])
+                table = table.join(gone, layer["key"], "left_anti").unionByName(self.spark.read.parquet(layer["added"]))
+            return table
         return self.spark.read.parquet(*where) if isinstance(where, list) else self.spark.read.parquet(where)
 
     def tables(self, version: str) -> dict[str, DataFrame]:

@@ -1,11 +1,13 @@
+import glob
+from pathlib import Path
+
 import pytest
 
 from ledgerhop import sqltext
 from ledgerhop.plans import io_jobs, migrate
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_root, duck_rows
 
 JOBS = {
-    "scan_tables": io_jobs.scan_source,
     "extract_ranges": io_jobs.slice_largest_table,
     "write_table": io_jobs.rewrite_tickets,
     "clone_table": io_jobs.archive_invoices,
@@ -13,10 +15,8 @@ JOBS = {
     "publish_verified": io_jobs.publish_source,
     "load_report": io_jobs.copy_report,
     "copy_mysql_to_pg": io_jobs.copy_whole_source_to_pg,
-    "copy_pg_to_mysql": io_jobs.copy_prefixed_to_mysql,
     "build_mart": io_jobs.build_reporting_views,
     "migrate_mysql_to_postgres": migrate.migrate_source_to_postgres,
-    "migrate_postgres_to_mysql": migrate.migrate_source_to_mysql,
     "resume_migration_after_stop": migrate.migrate_in_steps,
     "verify_migration": migrate.verify_key_preserving_copy,
     "rollback_to_previous_version": migrate.rollback_after_second_publish,
@@ -31,12 +31,36 @@ def test_job_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["extract_ranges", "write_table", "upsert_invoice_versions", "export_table_set",
-                                  "verify_migration",
-                                  "migrate_postgres_to_mysql"])
+                                  "verify_migration"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(JOBS[name](spark, odd), sqltext.statement(name), odd)
 
 
+def per_table(folder):
+    """Columns, rows, distinct keys and largest key of every prefixed table stored in a folder."""
+    out = {}
+    for path in glob.glob(f"{folder}/llx_*.parquet"):
+        _, [(rows, keys, largest)] = duck_rows(f"SELECT count(*), count(DISTINCT rowid), max(rowid) FROM '{path}'", folder)
+        out[Path(path).stem] = len(duck_rows(f"SELECT * FROM '{path}' LIMIT 0", folder)[0]), rows, keys, largest
+    return out
+
+
+def test_scan_finds_every_prefixed_table(spark, sf001):
+    found = {r["table_name"]: (r["n_columns"], r["n_rows"]) for r in io_jobs.scan_source(spark, sf001).collect()}
+    assert found == {name: facts[:2] for name, facts in per_table(sf001).items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_each_key_is_loaded_once_into_mysql_types(spark, folder):
+    folder = f"{data_root()}/{folder}"
+    facts = per_table(folder)
+    copied = io_jobs.copy_prefixed_to_mysql(spark, folder).collect()
+    assert sorted(map(tuple, copied)) == sorted((name, rows, keys, "ok") for name, (_, rows, keys, _) in facts.items())
+    migrated = migrate.migrate_source_to_mysql(spark, folder).collect()
+    assert sorted(map(tuple, migrated)) == sorted(
+        (name, rows, keys, rows == keys, largest + 1, False) for name, (_, rows, keys, largest) in facts.items())
+
+
 def test_key_slices_written_in_one_pass_hold_every_row_once(spark, odd, tmp_path):
     from pyspark.sql import functions as F
 

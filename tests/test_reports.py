@@ -8,7 +8,6 @@ REPORT_JOBS = {
     "proposal_conversion_by_month": report_jobs.proposal_conversion,
     "stock_alerts": report_jobs.stock_alert_list,
     "stock_value_by_warehouse": report_jobs.stock_value_per_warehouse,
-    "ticket_resolution_by_priority": report_jobs.ticket_resolution,
     "open_tickets_by_client": report_jobs.open_tickets_per_client,
     "ticket_backlog_by_month": report_jobs.ticket_backlog,
     "client_activity_span": report_jobs.client_activity,
@@ -23,7 +22,6 @@ REPORT_JOBS = {
     "product_sales_vs_purchases": report_jobs.product_sold_and_bought,
     "sales_by_weekday": report_jobs.weekday_sales,
     "invoice_totals_vs_lines": report_jobs.invoice_header_line_gaps,
-    "dialect_differences": report_jobs.dialect_differences,
 }
 
 

@@ -23,7 +23,9 @@ def test_ticket_mart_survives_restart_and_late_rows(spark, sf001, tmp_path):
     streaming.maintain_ticket_mart(spark, inbox, t["societe"], t["user"], f"{work}/t", f"{work}/c")
     _drop(tickets.filter(~(F.col("datec") < "2022-01-01") | F.col("datec").isNull()), inbox, False)
     out = streaming.maintain_ticket_mart(spark, inbox, t["societe"], t["user"], f"{work}/t", f"{work}/c")
-    assert_same_rows(out, sqltext.statement("stream_tickets_mart"), sf001)
+    view = mart.tickets(tickets, t["societe"], t["user"])
+    assert out.columns == view.columns and out.count() == view.count()
+    assert out.exceptAll(view).isEmpty()
 
 
 def test_sales_fact_writes_repeated_lines_once_across_restarts(spark, sf001, tmp_path):

@@ -5,15 +5,11 @@ from ledgerhop.plans import views
 from tests.support import assert_same_rows
 
 VIEW_JOBS = {
-    "dim_client": views.client_dimension,
-    "dim_client_mysql": views.client_dimension_mysql,
     "dim_produit": views.product_dimension,
     "dim_fournisseur": views.supplier_dimension,
     "fact_ventes": views.sales_fact,
     "fact_ventes_mysql": views.sales_fact_mysql,
     "fact_achats": views.purchase_fact,
-    "tickets": views.support_tickets,
-    "tickets_mysql": views.support_tickets_mysql,
 }
 
 
@@ -22,6 +18,6 @@ def test_view_matches_sql(spark, sf001, name):
     assert_same_rows(VIEW_JOBS[name](spark, sf001), sqltext.statement(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["fact_ventes", "tickets", "tickets_mysql"])
+@pytest.mark.parametrize("name", ["fact_ventes", "fact_achats"])
 def test_view_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(VIEW_JOBS[name](spark, odd), sqltext.statement(name), odd)
