@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhop.functions.dates import MYSQL, POSTGRES, check_dialect
+from ledgerhop.operators.changes import row_digest
 from ledgerhop.sources.tables import count_rows
 
 __all__ = [
@@ -169,13 +170,13 @@ def foreign_key_orphans(tables: dict[str, DataFrame], catalogue: DataFrame, dial
 def _multiset_difference(src: DataFrame, dst: DataFrame) -> DataFrame:
     """Rows missing from ``dst`` and rows extra in it, counting multiplicity.
 
-    Both sides are tagged and grouped on all columns in one shuffle; equal
-    rows (NULL equal to NULL, strings byte for byte) meet in one group.
+    Rows are told apart by a digest of 128 bits, so the shuffle carries no row itself
+    (NULL equals NULL, strings count byte for byte).
     """
-    cols = src.columns
-    both = (src.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_d"))
-            .unionByName(dst.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_d"))))
-    per_row = both.groupBy(*cols).agg(F.sum("_s").alias("ns"), F.sum("_d").alias("nd"))
+    digest = row_digest(src.columns).alias("row")
+    both = src.select(digest, F.lit(1).alias("_s"), F.lit(0).alias("_d")).unionByName(
+        dst.select(digest, F.lit(0).alias("_s"), F.lit(1).alias("_d")))
+    per_row = both.groupBy("row.a", "row.b").agg(F.sum("_s").alias("ns"), F.sum("_d").alias("nd"))
     return per_row.agg(
         F.coalesce(F.sum(F.greatest(F.col("ns") - F.col("nd"), F.lit(0))), F.lit(0)).cast("bigint").alias("rows_missing"),
         F.coalesce(F.sum(F.greatest(F.col("nd") - F.col("ns"), F.lit(0))), F.lit(0)).cast("bigint").alias("rows_extra"))

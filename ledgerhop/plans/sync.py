@@ -48,10 +48,10 @@ def sync_table(store: VersionStore, version: str, name: str, source: DataFrame,
     return where, counts | {"rows_final": now[0]}
 
 
-def sync_changed_rows(spark: SparkSession, source: dict[str, DataFrame], store_root: str, key: str = "rowid") -> DataFrame:
+def sync_changed_rows(spark: SparkSession, source: dict[str, DataFrame], store_root: str, keys: dict[str, str] | None = None) -> DataFrame:
     """Make the current version of a table set equal to ``source`` and report the changes per table.
 
-    Each table holds a key once.  The updated set becomes a new version; the one
+    Each table holds a key once: ``rowid``, or the column that ``keys`` names.  The updated set becomes a new version; the one
     before stays readable.  Where nothing changed, no version is published.  Stored
     tables that ``source`` lacks are kept as they are.
     """
@@ -59,7 +59,7 @@ def sync_changed_rows(spark: SparkSession, source: dict[str, DataFrame], store_r
     current = store.current()
     before = store.manifest(current)["tables"] if current else {}
     items = sorted(source.items())
-    done = for_each_table(lambda item: sync_table(store, version, *item, before.get(item[0]), key), items)
+    done = for_each_table(lambda item: sync_table(store, version, *item, before.get(item[0]), (keys or {}).get(item[0], "rowid")), items)
     after = before | {name: where for (name, _), (where, _) in zip(items, done)}
     if after != before:
         store.seal(version, after)
