@@ -32,7 +32,7 @@ from ledgerhop.operators.typemap import mysql_to_pg_types, pg_spark_types
 from ledgerhop.operators.versions import latest_version
 from ledgerhop.plans import io_jobs
 from ledgerhop.plans.copies import key_preserving_copy, load_each_key_once
-from ledgerhop.session import for_each_table, new_run_folder
+from ledgerhop.session import for_each_table, new_run_folder, stored
 from ledgerhop.sources.erp import ErpSource
 from ledgerhop.sources.store import HadoopFiles, VersionStore, counts_of, new_version_id
 from ledgerhop.sources.tables import DEFAULT_PREFIX, erp_table_set, load_table_set
@@ -359,13 +359,16 @@ def load_with_defaults(df: DataFrame, table: str, catalogue: DataFrame, now: dt.
 
 def defaults_report(spark: SparkSession, tables: dict[str, DataFrame], catalogue: DataFrame,
                     now: dt.datetime) -> DataFrame:
-    """Per table and omitted column: the translated default and the rows it filled."""
+    """Load rows that omit columns into the full tables, and report what the translated defaults filled.
+
+    The filled rows are written, and the counts are taken from the tables read back.
+    """
     rules = {(r["table_name"], r["column_name"]): (r["rule"], r["default_sql"])
              for r in default_rules_mysql(catalogue).collect()}
     plan = _default_plan(catalogue, MYSQL)
     parts = []
     for name, df in sorted(tables.items()):
-        loaded = load_with_defaults(df, name, catalogue, now, MYSQL, plan)
+        loaded = stored(load_with_defaults(df, name, catalogue, now, MYSQL, plan), f"filled-{name}")
         omitted = [c for c in loaded.columns if c not in df.columns]
         if not omitted:
             continue

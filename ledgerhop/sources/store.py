@@ -5,12 +5,13 @@ Layout under a store root::
     versions/<version>/<table>-<attempt>.parquet   table data, one folder per write attempt
     versions/<version>/_MANIFEST.json              tables of the version, written last; a table may
                                                    consist of an earlier one and layers of changes
-    pointer/<sequence>.json                        append-only log; the newest entry is current
+    pointer/<sequence>-<random>.json               append-only log; the last entry is current
 
 A version becomes visible to readers only when a pointer entry names it, and
 a pointer entry is created by writing a temporary file and renaming it into
 place, so readers see either the old or the new current version, never a
-mix.  Nothing is overwritten or deleted: replacing a table means publishing
+mix.  No two entries share a name, so of two versions published at once neither is
+lost, and all readers agree on which is current.  Nothing is overwritten or deleted: replacing a table means publishing
 a new version, and rolling back means appending an entry that names an
 earlier one.  All file operations go through the Hadoop file system of the
 root, so the store works on local disk, HDFS or an object store.
@@ -167,9 +168,9 @@ class VersionStore:
             raise ValueError(f"version {version} is not sealed")
         while True:
             entries = self._pointer_entries()
-            seq = int(entries[-1].split(".")[0]) + 1 if entries else 1
+            seq = int(entries[-1][:12]) + 1 if entries else 1
             body = json.dumps({"version": version, "at": dt.datetime.now(dt.timezone.utc).isoformat()})
-            if self.files.publish_text(f"{self.root}/pointer/{seq:012d}.json", body):
+            if self.files.publish_text(f"{self.root}/pointer/{seq:012d}-{uuid.uuid4().hex[:8]}.json", body):
                 return
 
     def rollback(self) -> str:

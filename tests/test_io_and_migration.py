@@ -78,3 +78,22 @@ def test_key_slices_written_in_one_pass_hold_every_row_once(spark, odd, tmp_path
     for s in slices:
         rows = back.filter(F.col("slice") == s.index)
         assert rows.filter((F.col("rowid") < s.low) | (F.col("rowid") > s.high)).count() == 0
+
+
+def test_the_index_keeps_the_five_newest_snapshots(spark, tmp_path):
+    table = {"t": spark.createDataFrame([(1,)], "rowid int")}
+    taken = [io_jobs.take_snapshot(spark, table, str(tmp_path))["snapshot"] for _ in range(6)]
+    assert not io_jobs.take_snapshot(spark, {"t": table["t"].limit(0)}, str(tmp_path))["complete"]
+    assert io_jobs.kept_snapshots(spark, str(tmp_path)) == taken[1:]
+    assert all(spark.read.parquet(f"{tmp_path}/{stamp}/t.parquet").count() == 1 for stamp in taken)
+
+
+def test_versions_published_at_once_are_both_kept(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ledgerhop.sources.store import VersionStore
+    store = VersionStore(spark, str(tmp_path))
+    versions = [store.stage({"t": spark.createDataFrame([(i,)], "rowid int")}) for i in range(6)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(store.point_to, versions))
+    assert sorted(store.history()) == sorted(versions) and store.current() == store.history()[-1]

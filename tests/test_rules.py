@@ -287,3 +287,29 @@ def test_omitted_columns_take_translated_defaults(spark):
     assert [tuple(r) for r in pg] == [(1, 0, "l'eau", now), (2, 0, "l'eau", now)]
     kept = spark.createDataFrame([(3, None)], "rowid bigint, note string")
     assert load_with_defaults(kept, "t", cat, now, "mysql").first()["note"] is None
+
+
+def test_filled_rows_are_read_back_in_both_directions(spark, tmp_path):
+    from ledgerhop.plans.migrate import load_filled
+    catalogue = spark.createDataFrame(
+        [("mysql", "t", "rowid", 1, "bigint", None, "auto_increment"), ("mysql", "t", "rate", 2, "int", "20", ""),
+         ("postgres", "t", "rowid", 1, "bigint", "nextval('t_seq'::regclass)", ""), ("postgres", "t", "rate", 2, "integer", "20", ""),
+         ("mysql", "bad", "rowid", 1, "bigint", None, "auto_increment"), ("mysql", "bad", "at", 2, "date", "soon", "")],
+        "source_dialect string, table_name string, column_name string, ordinal_position int, data_type string, column_default string, extra string"
+    ).select("*", F.lit("YES").alias("is_nullable"), F.lit(None).cast("int").alias("numeric_precision"), F.lit(None).cast("int").alias("numeric_scale"),
+             F.lit(None).cast("bigint").alias("character_maximum_length"))
+    rows = spark.createDataFrame([(1,), (2,)], "rowid bigint")
+    for dialect in ("mysql", "postgres"):
+        assert sorted(map(tuple, load_filled(spark, rows, "t", catalogue, str(tmp_path / dialect), dialect).collect())) == [(1, 20), (2, 20)]
+    with pytest.raises(Exception, match="soon"):   # a default that is no date fails the load
+        load_filled(spark, rows, "bad", catalogue, str(tmp_path / "bad"))
+
+
+def test_a_constraint_without_a_named_parent_declares_no_foreign_key(spark):
+    catalogue = spark.createDataFrame([("mysql", "t", "a", "fk_a", "p", "rowid"), ("mysql", "t", "b", "fk_b", None, None),
+                                       ("mysql", "t", "c", "fk_c", "absent", "rowid")],
+                                      "source_dialect string, table_name string, column_name string, constraint_name string, "
+                                      "referenced_table_name string, referenced_column_name string")
+    tables = {"t": spark.createDataFrame([(1, 1, 9, 9), (2, 5, 9, None)], "rowid int, a int, b int, c int"), "p": spark.createDataFrame([(1,)], "rowid int")}
+    found = audit.foreign_key_orphans(tables, catalogue).collect()
+    assert {(r["constraint_name"], r["n_orphans"]) for r in found} == {("fk_a", 1), ("fk_c", 1)}
