@@ -36,6 +36,7 @@ BLOCK, STEP = 1 << 14, 0.15                # tokens in a gradient step, and its
 HELD_COUNTS = 1 << 20                      # distinct words counted in a task before they are passed on
 HELD_EVENTS = 1 << 20                      # tokens without a slot that a task holds before they are passed on
 BLOCKS = 16                                # pieces in which weights travel
+SLICE_BYTES = 2 << 20                      # text handled at once, enough for several gradient steps
 
 _END = np.uint64(31)                       # key of the end of a text; also stands before its first word
 _ENDING = np.array([x - 97 if 97 <= x <= 122 else x - 65 if 65 <= x <= 90 else 26 if 48 <= x <= 57 else 27 if x == 46 else
@@ -157,7 +158,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         out = lambda: pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(counts)], ["key", "n"])
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             new, times = np.unique(tokens(part["text"])[0], return_counts=True)
             held, place = np.unique(np.concatenate([held, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times]), len(held)).astype(np.int64)
@@ -202,7 +203,7 @@ def train_round(texts: DataFrame, corpus: Corpus) -> Corpus:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = replace(corpus.weights, table=corpus.weights.table.copy())
         seen, total = weights.unmoved(), 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             key, text = tokens(part["text"])
             slot, hashes = corpus.look_up(key)[1], contexts(key, text)
             for at in range(0, len(key), BLOCK):
@@ -319,7 +320,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             data = [_packed([x[a:b] for x in events], _EVENT) for a, b in zip(starts, [*starts[1:], len(order)])]
             return rows_of([part] * (len(found) + 1), [-1 - part, *found.tolist()], [None, *data], [pa.concat_arrays(whole), *[None] * len(found)])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             key, text = tokens(batch["text"])
             (count, slot), hashes = corpus.look_up(key), contexts(key, text)
             own = np.zeros(len(key))
