@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhop.functions.dates import safe_date
+from ledgerhop.operators.changes import row_digest
 from ledgerhop.plans import mart
 from ledgerhop.plans.migrate import merge_versions
 from ledgerhop.session import new_run_folder
@@ -216,18 +217,40 @@ def _run_lines(lines: DataFrame, headers: DataFrame, target_root: str, checkpoin
     _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(early))
 
 
+RAW_NAMES = {"ligne_id": "rowid", "facture_id": "fk_facture", "produit_id": "fk_product", "quantite": "qty", "prix_unitaire_ht": "subprice",
+             "taux_tva": "tva_tx", "montant_ht": "total_ht", "montant_tva": "total_tva", "montant_ttc": "total_ttc", "prix_achat_ht": "buy_price_ht"}
+
+
+def restate_changed_invoices(store: VersionStore, headers: DataFrame, known: VersionStore, fact) -> None:
+    """Give stored lines what their header says today, if it changed since the last start.
+
+    ``known`` holds the headers' digests of that start, so only lines of changed
+    invoices are joined again.
+    """
+    today = headers.select("rowid", row_digest(mart.HEADER_COLUMNS).alias("d")).select("rowid", "d.a", "d.b")
+    if store.current() and known.current():
+        changed = today.join(known.read_current("headers"), ["rowid", "a", "b"], "left_anti").select(F.col("rowid").alias("facture_id"))
+        stored = store.read_current("sales")
+        lines = stored.join(changed, "facture_id", "left_semi").select(*[F.col(c).alias(raw) for c, raw in RAW_NAMES.items()])
+        newest = stored.agg(F.max(BATCH_COLUMN)).first()[0]
+        BucketedUpsert(store, "sales", "ligne_id")(fact(lines), (newest or 0) + 1)
+    known.point_to(known.stage({"headers": today}))
+
+
 def maintain_sales_fact(spark: SparkSession, lines_path: str, headers: DataFrame, user: DataFrame,
                         target_root: str, checkpoint: str) -> DataFrame:
     """Add each new invoice line, joined to its header (one row per invoice), to the sales fact.
 
     A line that arrives again is ignored.  A line that arrives before its header
-    is added by the first run whose ``headers`` hold it.
+    is added by the first run whose ``headers`` hold it.  Lines of an invoice that
+    changed since the last run take its new status, dates and names.
     """
     def fact(lines: DataFrame) -> DataFrame:
         return mart.lines_with_headers(lines, headers, user).select(*mart.sales_columns())
 
     lines, store = stream_table(spark, lines_path), VersionStore(spark, target_root)
     upsert = BucketedUpsert(store, "sales", "ligne_id", first_wins=True)
+    restate_changed_invoices(store, headers, VersionStore(spark, f"{target_root}/headers"), fact)
     _run_lines(lines, headers, target_root, checkpoint, lambda batch, batch_id: upsert(fact(batch), batch_id))
     return current_or_empty(store, "sales", fact(lines)).drop(BATCH_COLUMN)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerhop import sqltext
+from ledgerhop.operators.versions import earliest_version, latest_version
 from ledgerhop.plans import mart
 from ledgerhop.sources.erp import ErpSource
 from ledgerhop.sources.tables import table_path
@@ -42,6 +43,18 @@ def test_sales_fact_writes_repeated_lines_once_across_restarts(spark, sf001, tmp
     assert_same_rows(out, sqltext.statement("stream_sales_fact"), sf001)
 
 
+def test_stored_lines_follow_a_newer_version_of_their_invoice(spark, sf001, tmp_path):
+    t = ErpSource(spark, sf001)
+    inbox, work = str(tmp_path / "inbox"), str(tmp_path / "work")
+    _drop(t["facturedet"].filter("rowid % 5 > 0"), inbox, True)
+    for turn, headers in enumerate((earliest_version(t["facture"]), latest_version(t["facture"]))):
+        headers.write.parquet(f"{work}/{turn}")
+        out = streaming.maintain_sales_fact(spark, inbox, spark.read.parquet(f"{work}/{turn}"), t["user"], f"{work}/f", f"{work}/c")
+        _drop(t["facturedet"].filter("rowid % 5 = 0"), inbox, False)
+    out = streaming.maintain_sales_fact(spark, inbox, spark.read.parquet(f"{work}/1"), t["user"], f"{work}/f", f"{work}/c")
+    assert_same_rows(out, sqltext.statement("stream_sales_fact"), sf001)
+
+
 def test_daily_totals_corrected_by_late_lines(spark, sf001, tmp_path):
     t = ErpSource(spark, sf001)
     lines = t["facturedet"]
