@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerhop.functions.dates import MYSQL
+from ledgerhop.functions.dates import MYSQL, POSTGRES
 from ledgerhop.operators import audit, conform
 from ledgerhop.operators.defaults import default_rules_mysql, default_rules_pg, fill_omitted
 from ledgerhop.operators.typemap import mysql_to_pg_types, pg_spark_types
@@ -53,6 +53,13 @@ def _next_keys(tables: dict[str, DataFrame], floor_at_one: bool) -> dict[str, in
     return out
 
 
+def declared_foreign_keys(catalogue: DataFrame, dialect: str) -> dict:
+    """The source's foreign keys for the manifest of a migrated version, so that they can be created again after loading it."""
+    columns = ["constraint_name", "table_name", "column_name", "referenced_table_name", "referenced_column_name", "update_rule", "delete_rule"]
+    named = catalogue.filter((F.col("source_dialect") == dialect) & F.col("constraint_name").isNotNull() & F.col("referenced_table_name").isNotNull())
+    return {"foreign_keys": [r.asDict() for r in named.select(*columns).distinct().orderBy(*columns).collect()]}
+
+
 class MigrationRun:
     """State of one migration run in a version store."""
 
@@ -128,7 +135,7 @@ def migrate_mysql_to_postgres(spark: SparkSession, source_root: str, store_root:
     counts = {n.lower(): c for n, c in counts.items()}
     if ok and not run.copy(conformed, max_tables):
         return None
-    return _finish(run, counts, floor_at_one=True, snapshot_ok=ok)
+    return _finish(run, counts, floor_at_one=True, snapshot_ok=ok, extra=declared_foreign_keys(cat, MYSQL))
 
 
 def migrate_postgres_to_mysql(spark: SparkSession, source_root: str, store_root: str,
@@ -155,7 +162,7 @@ def migrate_postgres_to_mysql(spark: SparkSession, source_root: str, store_root:
             return name, io_jobs.reason(name, error)
 
     failures = {n: why for n, why in for_each_table(copy_one, [i for i in sorted(snap.items()) if i[0] not in finished]) if why}
-    return _finish(run, counts, floor_at_one=False, snapshot_ok=ok, failed=set(failures), extra={"failures": failures})
+    return _finish(run, counts, floor_at_one=False, snapshot_ok=ok, failed=set(failures), extra={"failures": failures, **declared_foreign_keys(cat, POSTGRES)})
 
 
 def migrate_source_to_postgres(spark: SparkSession, root: str) -> DataFrame:

@@ -124,7 +124,7 @@ def dialect_differences(spark: SparkSession, root: str, today: dt.date | None =
     """Where the PostgreSQL and MySQL forms of five views disagree, per column.
 
     Both forms are computed side by side from the same joined rows, so each
-    view is read and joined once; a column counts the rows whose two values
+    view is read and joined once, without the columns that both compute alike; a column counts the rows whose two values
     differ (NULL against a value differs, NULL against NULL does not).
     """
     t = ErpSource(spark, root)
@@ -137,8 +137,9 @@ def dialect_differences(spark: SparkSession, root: str, today: dt.date | None =
     ]
     parts = []
     for view, rows, columns in specs:
-        pg, my = columns(POSTGRES), columns(MYSQL)
-        names = rows.select(*pg).columns
+        forms = list(zip(rows.select(*columns(POSTGRES)).columns, columns(POSTGRES), columns(MYSQL)))
+        forms = [(name, a, b) for name, a, b in forms if str(a) != str(b)]  # columns computed alike cannot differ
+        names, pg, my = zip(*forms)
         both = rows.select(*[c.alias(f"p{i}") for i, c in enumerate(pg)],
                            *[c.alias(f"m{i}") for i, c in enumerate(my)])
         counts = both.agg(*[

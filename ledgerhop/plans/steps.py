@@ -12,8 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhop.functions.dates import POSTGRES
 from ledgerhop.plans import io_jobs
-from ledgerhop.plans.migrate import MigrationRun, _next_keys
+from ledgerhop.plans.migrate import MigrationRun, _next_keys, declared_foreign_keys
 from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.erp import ErpSource
 from ledgerhop.sources.store import HadoopFiles, counts_of, new_version_id
@@ -116,9 +117,10 @@ class ToMySql:
         self._each(self.conformed, lambda name, df: self.run.mark_done(name, self.run.store.write_table(self.run.run_id, name, df)))
 
     def defaults(self) -> None:
-        """Translated column defaults, for the database that loads the version."""
+        """Translated column defaults and foreign keys, for the database that loads the version."""
         found = io_jobs.defaults_by_table(io_jobs.default_rules_pg(self.catalogue), "value")
         self.facts["defaults"] = {name: found.get(name, {}) for name in self.conformed}
+        self.facts |= declared_foreign_keys(self.catalogue, POSTGRES)
 
     def seqfix(self) -> None:
         self.facts["next_keys"] = _next_keys(self._written(), floor_at_one=False)

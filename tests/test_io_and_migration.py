@@ -80,6 +80,14 @@ def test_key_slices_written_in_one_pass_hold_every_row_once(spark, odd, tmp_path
         assert rows.filter((F.col("rowid") < s.low) | (F.col("rowid") > s.high)).count() == 0
 
 
+def test_a_migrated_version_names_the_foreign_keys_of_its_source(spark, sf001, tmp_path):
+    from ledgerhop.sources.store import VersionStore
+    migrate.migrate_mysql_to_postgres(spark, sf001, str(tmp_path))
+    store = VersionStore(spark, str(tmp_path))
+    keys = {(k["table_name"], k["column_name"], k["referenced_table_name"]) for k in store.manifest(store.current())["foreign_keys"]}
+    assert ("llx_facturedet", "fk_facture", "llx_facture") in keys
+
+
 def test_the_index_keeps_the_five_newest_snapshots(spark, tmp_path):
     table = {"t": spark.createDataFrame([(1,)], "rowid int")}
     taken = [io_jobs.take_snapshot(spark, table, str(tmp_path))["snapshot"] for _ in range(6)]

@@ -31,6 +31,8 @@ def test_steps_stop_at_the_first_failure_and_publish_only_after_verifying(spark,
     assert status == ["ok"] * 9 and failed is None
     published = store.current()
     assert store.manifest(published)["next_keys"].keys() == tables.keys()
+    assert {"llx_facture": "fk_soc"}.items() <= {k["table_name"]: k["column_name"] for k in store.manifest(published)["foreign_keys"]
+                                                if k["referenced_table_name"] == "llx_societe"}.items()
 
     status, failed = outcome(steps.migrate_step_by_step(spark, tables, catalogue, store.root))   # invoices repeat keys
     assert status == ["ok"] * 6 + ["failed"] + ["skipped"] * 2
