@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerhop.operators.versions import distinct_on_key
 from ledgerhop.plans import mart
-from ledgerhop.plans.report_jobs import _purchases, _sales, _tickets
+from ledgerhop.plans.report_jobs import purchases_of, sales_of, tickets_of
 from ledgerhop.session import stored
 from ledgerhop.sources.erp import ErpSource
 
@@ -60,7 +60,7 @@ def product_companions(sales: DataFrame, product: DataFrame, cell: int = CELL) -
 
 def companions(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return product_companions(_sales(t), t["product"])
+    return product_companions(sales_of(t), t["product"])
 
 
 # --- stock through time ---------------------------------------------------------------
@@ -155,7 +155,7 @@ def fifo_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def sales_at_oldest_cost(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return fifo_margin(_sales(t), _purchases(t))
+    return fifo_margin(sales_of(t), purchases_of(t))
 
 
 # --- totals on every level --------------------------------------------------------------
@@ -181,7 +181,7 @@ def sales_cube(sales: DataFrame, clients: DataFrame, products: DataFrame) -> Dat
 
 def sales_on_every_level(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return sales_cube(_sales(t), mart.dim_client(t["societe"], t["c_country"]), mart.dim_produit(t["product"]))
+    return sales_cube(sales_of(t), mart.dim_client(t["societe"], t["c_country"]), mart.dim_produit(t["product"]))
 
 
 # --- working days -----------------------------------------------------------------------
@@ -202,4 +202,4 @@ def ticket_working_days(tickets: DataFrame) -> DataFrame:
 
 
 def working_days_per_ticket(spark: SparkSession, root: str) -> DataFrame:
-    return ticket_working_days(_tickets(ErpSource(spark, root)))
+    return ticket_working_days(tickets_of(ErpSource(spark, root)))

@@ -41,7 +41,7 @@ REPORT_SCHEMA = ("table_name string, rows_source bigint, rows_target bigint, mat
                  "next_key bigint, published boolean")
 
 
-def _next_keys(tables: dict[str, DataFrame], floor_at_one: bool) -> dict[str, int]:
+def next_row_keys(tables: dict[str, DataFrame], floor_at_one: bool) -> dict[str, int]:
     """Largest rowid plus one per table (1 when empty), in one job."""
     parts = [df.agg(F.max("rowid").cast("bigint").alias("m")).select(F.lit(n).alias("t"), "m")
              for n, df in sorted(tables.items()) if "rowid" in df.columns]
@@ -106,7 +106,7 @@ def _finish(run: MigrationRun, source_counts: dict[str, int], floor_at_one: bool
     folders = run.done()
     written = {n: spark.read.parquet(p) for n, p in folders.items()}
     target = counts_of(written)
-    keys = _next_keys(written, floor_at_one)
+    keys = next_row_keys(written, floor_at_one)
     names = sorted(set(source_counts) | set(folders))
     rows = [(n, source_counts.get(n, 0), target.get(n, 0), source_counts.get(n, 0) == target.get(n, 0),
              keys.get(n, 1)) for n in names]

@@ -15,11 +15,11 @@ from ledgerhop.sources.erp import ErpSource
 RECEIVABLES_AS_OF = dt.date(2026, 6, 30)
 
 
-def _sales(t: ErpSource) -> DataFrame:
+def sales_of(t: ErpSource) -> DataFrame:
     return mart.fact_ventes(t["facturedet"], t["facture"], t["user"])
 
 
-def _purchases(t: ErpSource) -> DataFrame:
+def purchases_of(t: ErpSource) -> DataFrame:
     return mart.fact_achats(t["facture_fourn_det"], t["facture_fourn"])
 
 
@@ -27,7 +27,7 @@ def _stock(t: ErpSource) -> DataFrame:
     return mart.stock(t["product_stock"], t["product"], mart.warehouses_from_regions(t.plain("region")))
 
 
-def _tickets(t: ErpSource) -> DataFrame:
+def tickets_of(t: ErpSource) -> DataFrame:
     return mart.tickets(t["ticket"], t["societe"], t["user"])
 
 
@@ -46,11 +46,11 @@ def stock_value_per_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticket_resolution(spark: SparkSession, root: str) -> DataFrame:
-    return reports.ticket_resolution_by_priority(_tickets(ErpSource(spark, root)))
+    return reports.ticket_resolution_by_priority(tickets_of(ErpSource(spark, root)))
 
 
 def open_tickets_per_client(spark: SparkSession, root: str) -> DataFrame:
-    return reports.open_tickets_by_client(_tickets(ErpSource(spark, root)))
+    return reports.open_tickets_by_client(tickets_of(ErpSource(spark, root)))
 
 
 def ticket_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -58,35 +58,35 @@ def ticket_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_activity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.client_activity_span(_sales(ErpSource(spark, root)))
+    return reports.client_activity_span(sales_of(ErpSource(spark, root)))
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sales_by_month(_sales(ErpSource(spark, root)))
+    return reports.sales_by_month(sales_of(ErpSource(spark, root)))
 
 
 def product_margins(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return reports.margin_by_product(_sales(t), t["product"])
+    return reports.margin_by_product(sales_of(t), t["product"])
 
 
 def country_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return reports.revenue_by_country(_sales(t), mart.dim_client(t["societe"], t["c_country"]))
+    return reports.revenue_by_country(sales_of(t), mart.dim_client(t["societe"], t["c_country"]))
 
 
 def top_clients(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return reports.top_clients_by_revenue(_sales(t), t["societe"])
+    return reports.top_clients_by_revenue(sales_of(t), t["societe"])
 
 
 def salesperson_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.salesperson_sales(_sales(ErpSource(spark, root)))
+    return reports.salesperson_sales(sales_of(ErpSource(spark, root)))
 
 
 def vat_balance(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return reports.vat_balance_by_month(_sales(t), _purchases(t))
+    return reports.vat_balance_by_month(sales_of(t), purchases_of(t))
 
 
 def overdue_receivables(spark: SparkSession, root: str, as_of: dt.date = RECEIVABLES_AS_OF) -> DataFrame:
@@ -94,21 +94,21 @@ def overdue_receivables(spark: SparkSession, root: str, as_of: dt.date = RECEIVA
 
 
 def supplier_purchases_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.purchases_by_supplier_month(_purchases(ErpSource(spark, root)))
+    return reports.purchases_by_supplier_month(purchases_of(ErpSource(spark, root)))
 
 
 def product_sold_and_bought(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return reports.product_sales_vs_purchases(_sales(t), _purchases(t))
+    return reports.product_sales_vs_purchases(sales_of(t), purchases_of(t))
 
 
 def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
-    return reports.sales_by_weekday(_sales(t), mart.dim_date(spark))
+    return reports.sales_by_weekday(sales_of(t), mart.dim_date(spark))
 
 
 def distinct_clients_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_clients_by_month(_sales(ErpSource(spark, root)))
+    return reports.approx_distinct_clients_by_month(sales_of(ErpSource(spark, root)))
 
 
 def invoice_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -156,10 +156,10 @@ def dialect_differences(spark: SparkSession, root: str, today: dt.date | None =
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return reports.client_cohort_retention(_sales(ErpSource(spark, root)))
+    return reports.client_cohort_retention(sales_of(ErpSource(spark, root)))
 
 
 def products_to_reorder(spark: SparkSession, root: str) -> DataFrame:
     t = ErpSource(spark, root)
     stock = mart.stock(t["product_stock"], t["product"], t["entrepot"])
-    return reports.reorder_proposal(stock, t["product"], _purchases(t))
+    return reports.reorder_proposal(stock, t["product"], purchases_of(t))

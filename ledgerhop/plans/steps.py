@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhop.functions.dates import POSTGRES
 from ledgerhop.plans import io_jobs
-from ledgerhop.plans.migrate import MigrationRun, _next_keys, declared_foreign_keys
+from ledgerhop.plans.migrate import MigrationRun, next_row_keys, declared_foreign_keys
 from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.erp import ErpSource
 from ledgerhop.sources.store import HadoopFiles, counts_of, new_version_id
@@ -123,7 +123,7 @@ class ToMySql:
         self.facts |= declared_foreign_keys(self.catalogue, POSTGRES)
 
     def seqfix(self) -> None:
-        self.facts["next_keys"] = _next_keys(self._written(), floor_at_one=False)
+        self.facts["next_keys"] = next_row_keys(self._written(), floor_at_one=False)
 
     def verify(self) -> None:
         """Every table holds as many rows as its source; a repeated key is loaded once, so it fails here."""

@@ -26,7 +26,7 @@ def sync_table(store: VersionStore, version: str, name: str, source: DataFrame,
     Rows that did not change are neither copied nor moved.  A table that is not
     stored yet, or whose columns changed, is written whole.
     """
-    old = store._read(where) if where is not None else None
+    old = store.read(where) if where is not None else None
     if old is None or old.dtypes != source.dtypes:
         folder = store.write_table(version, name, source)
         n = store.spark.read.parquet(folder).count()
@@ -42,7 +42,7 @@ def sync_table(store: VersionStore, version: str, name: str, source: DataFrame,
         added = source.join(changes.where(F.col("change").isin(INSERTED, UPDATED)), key, "left_semi").select(*source.columns)
         where = _with_layer(where, {"key": key, "removed": store.write_table(version, f"{name}-removed", removed),
                                     "added": store.write_table(version, f"{name}-added", added)})
-    now = table_digest(store._read(where), source.columns)
+    now = table_digest(store.read(where), source.columns)
     if now != table_digest(source, source.columns):
         raise RuntimeError(f"{name} differs from its source after the update; nothing is published")
     return where, counts | {"rows_final": now[0]}

@@ -131,14 +131,14 @@ class VersionStore:
     def is_sealed(self, version: str) -> bool:
         return self.files.exists(f"{self.version_folder(version)}/_MANIFEST.json")
 
-    def _read(self, where) -> DataFrame:
+    def read(self, where) -> DataFrame:
         """A table stored in one folder, in several folders of the same schema, or in layers.
 
         A layer (``{"key": ..., "removed": folder, "added": folder}``) takes the keys in
         one folder out of the layers below it and adds the rows of another.
         """
         if isinstance(where, dict):
-            table = self._read(where["base"])
+            table = self.read(where["base"])
             for layer in where["layers"]:
                 gone = self.spark.read.parquet(layer["removed"])
                 table = table.join(gone, layer["key"], "left_anti").unionByName(self.spark.read.parquet(layer["added"]))
@@ -146,7 +146,7 @@ class VersionStore:
         return self.spark.read.parquet(*where) if isinstance(where, list) else self.spark.read.parquet(where)
 
     def tables(self, version: str) -> dict[str, DataFrame]:
-        return {n: self._read(p) for n, p in sorted(self.manifest(version)["tables"].items())}
+        return {n: self.read(p) for n, p in sorted(self.manifest(version)["tables"].items())}
 
     # --- the current pointer -----------------------------------------------
 
@@ -189,7 +189,7 @@ class VersionStore:
         cur = self.current()
         if cur is None:
             raise ValueError("nothing has been published")
-        return self._read(self.manifest(cur)["tables"][name])
+        return self.read(self.manifest(cur)["tables"][name])
 
     def current_tables(self) -> dict[str, DataFrame]:
         cur = self.current()

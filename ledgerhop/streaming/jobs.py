@@ -43,7 +43,7 @@ def current_or_empty(store: VersionStore, name: str, like: DataFrame) -> DataFra
     return store.read_current(name)
 
 
-def _run(writer, available_now: bool = True):
+def run_to_end(writer, available_now: bool = True):
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     q.awaitTermination()
     return q
@@ -149,7 +149,7 @@ def maintain_ticket_mart(spark: SparkSession, ticket_path: str, societe: DataFra
     tickets = stream_table(spark, ticket_path)
     rows = mart.ticket_rows(tickets, societe, user).select(*mart.ticket_columns(), F.col("tms").alias("_tms"))
     store = VersionStore(spark, target_root)
-    _run(rows.writeStream.option("checkpointLocation", checkpoint)
+    run_to_end(rows.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(BucketedUpsert(store, "tickets", "ticket_id", "_tms")))
     return current_or_empty(store, "tickets", rows).drop("_tms")
 
@@ -214,7 +214,7 @@ def _run_lines(lines: DataFrame, headers: DataFrame, target_root: str, checkpoin
     """Give ``take`` every line once its header is known, those kept by earlier runs first."""
     early = EarlyLines(VersionStore(lines.sparkSession, f"{target_root}/early"), headers, take)
     early.retry()
-    _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(early))
+    run_to_end(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(early))
 
 
 RAW_NAMES = {"ligne_id": "rowid", "facture_id": "fk_facture", "produit_id": "fk_product", "quantite": "qty", "prix_unitaire_ht": "subprice",
@@ -313,7 +313,7 @@ def apply_invoice_changes(spark: SparkSession, facture_path: str, target_root: s
     """Upsert arriving invoice header versions by rowid; the latest change stamp wins."""
     changes = stream_table(spark, facture_path)
     store = VersionStore(spark, target_root)
-    _run(changes.writeStream.option("checkpointLocation", checkpoint)
+    run_to_end(changes.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(BucketedUpsert(store, "llx_facture", "rowid", "tms")))
     return current_or_empty(store, "llx_facture", changes)
 

@@ -10,7 +10,7 @@ from ledgerhop.session import new_run_folder
 from ledgerhop.sources.erp import ErpSource
 from ledgerhop.sources.store import VersionStore, new_version_id
 from ledgerhop.sources.tables import table_path
-from ledgerhop.streaming.jobs import _run, stream_table
+from ledgerhop.streaming.jobs import run_to_end, stream_table
 
 PAIR = ["fk_product", "fk_entrepot"]
 BUCKETS = 32                 # parts of the totals, by product
@@ -98,7 +98,7 @@ def maintain_stock(spark: SparkSession, movements_path: str, opening: DataFrame,
     ones like any other.  The alert level and the valuations follow the new quantity.
     """
     totals = StockTotals(VersionStore(spark, target_root), opening.select(*PAIR, F.col("reel").alias("quantity")))
-    _run(stream_table(spark, movements_path, max_files_per_trigger).writeStream
+    run_to_end(stream_table(spark, movements_path, max_files_per_trigger).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(totals))
     rows = totals.current().select(F.lit(None).cast("bigint").alias("rowid"), *PAIR, F.col("quantity").alias("reel"))
     return mart.stock(rows, product, entrepot).drop("stock_id")
