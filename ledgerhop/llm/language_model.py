@@ -33,6 +33,8 @@ GROUP_WORDS = 1 << 14                      # most words in a group, on average
 HEAD = 1 << 18                             # most frequent words, among which those with a slot are found
 ROUNDS = 2                                 # parts of the corpus; the tasks' weights are averaged after each
 BLOCK, STEP = 1 << 14, 0.15                # tokens in a gradient step, and its size
+CACHED = 1 << 11                           # tokens whose softmaxes are computed together
+STEEPEST = 80                              # bound of a softmax's exponents
 HELD_COUNTS = 1 << 20                      # distinct words counted in a task before they are passed on
 HELD_EVENTS = 1 << 20                      # tokens without a slot that a task holds before they are passed on
 BLOCKS = 16                                # pieces in which weights travel
@@ -62,13 +64,6 @@ def contexts(key: np.ndarray, text: np.ndarray) -> np.ndarray:
     return scramble(np.stack([before[0] ^ _SALTS[0], before[1] ^ _SALTS[1], before[0] * _SALTS[2] ^ scramble(before[1])]))
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
-
-
 @dataclass
 class Softmaxes:
     """Softmaxes (nodes) of equal width that share one table of feature weights."""
@@ -87,30 +82,45 @@ class Softmaxes:
         mixed = (hashes ^ (node.astype(np.uint64) + np.uint64(1)) * _SALTS[1]) * _SALTS[2]
         return (mixed >> np.uint64(65 - len(self.table).bit_length())).astype(np.int64)
 
-    def predict(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return _softmax(self.constants[node] + self.table[rows[0]] + self.table[rows[1]] + self.table[rows[2]])
+    def exponentials(self, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each choice weighs, a row for each token, and the sum of each row."""
+        found = self.constants.take(node, axis=0)
+        for row in rows:
+            found += self.table.take(row, axis=0)
+        np.minimum(found, STEEPEST, out=found)
+        np.maximum(found, -STEEPEST, out=found)
+        np.exp(found, out=found)
+        return found, np.einsum("ij->i", found)
 
     def log10(self, hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Log probability of the choices ``right``."""
         own = np.empty(len(node))
-        for at in range(0, len(node), BLOCK):
-            part = slice(at, at + BLOCK)
-            found = self.predict(self.rows(hashes[:, part], node[part]), node[part])
-            own[part] = np.log10(np.maximum(found[np.arange(len(found)), right[part]], 1e-30))
+        for at in range(0, len(node), CACHED):
+            part = slice(at, at + CACHED)
+            found, total = self.exponentials(self.rows(hashes[:, part], node[part]), node[part])
+            own[part] = np.log10(found[np.arange(len(found)), right[part]] / total.astype(np.float64))
         return own
 
     def learn(self, seen: np.ndarray, hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> None:
         """One gradient step on the rows of each feature, shorter where a row has moved before."""
-        rows = self.rows(hashes, node)
-        slope = self.predict(rows, node)
-        slope[np.arange(len(node)), right] -= 1
+        rows, slope = self.rows(hashes, node), np.empty((self.table.shape[1], len(node)))
+        for at in range(0, len(node), CACHED):
+            part = slice(at, at + CACHED)
+            found, total = self.exponentials(rows[:, part], node[part])
+            found /= total[:, None]
+            found[np.arange(len(found)), right[part]] -= 1
+            slope[:, part] = found.T
+        place = np.zeros(len(self.table), np.int64)   # of each row among those touched
         for row in rows:
-            short = row.astype(np.uint16) if len(self.table) <= 1 << 16 else row   # short numbers are sorted by radix
-            order = np.argsort(short, kind="stable")
-            starts = np.flatnonzero(np.append(True, np.diff(row[order]) > 0))
-            touched, total = row[order][starts], np.add.reduceat(slope[order], starts)
-            seen[touched] += (total ** 2).mean(axis=1)
-            self.table[touched] -= STEP * total / np.sqrt(seen[touched])[:, None]
+            place[:] = 0
+            place[row] = 1
+            touched = np.flatnonzero(place)
+            place[touched] = np.arange(len(touched))
+            at = place[row]
+            total = np.stack([np.bincount(at, x, len(touched)) for x in slope]).astype(np.float32)
+            seen[touched] += np.einsum("ij,ij->j", total, total) / len(total)
+            total *= STEP / np.sqrt(seen[touched])
+            self.table[touched] -= total.T
 
     def unmoved(self) -> np.ndarray:
         """What ``learn`` takes as ``seen`` at first."""
