@@ -9,19 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhop.operators.conform import dedupe_on_key
-from ledgerhop.operators.versions import distinct_on_key, latest_version
+from ledgerhop.operators.versions import among_repeated, distinct_on_key, latest_version
 from ledgerhop.session import for_each_table, new_run_folder
 from ledgerhop.sources.tables import read_table
 
 
 def load_each_key_once(tables: dict[str, DataFrame], key: str = "rowid") -> dict[str, DataFrame]:
     """What a key-enforcing load keeps: the first row per key (earliest ``tms``)."""
-    return {name: dedupe_on_key(df, key) for name, df in tables.items()}
+    return dict(zip(tables, for_each_table(lambda df: dedupe_on_key(df, key), tables.values())))
 
 
 def load_latest(tables: dict[str, DataFrame], key: str = "rowid") -> dict[str, DataFrame]:
     """One row per key: the latest version where rows carry a change stamp, else any of the copies."""
-    return {name: latest_version(df, key) if "tms" in df.columns else distinct_on_key(df, key) for name, df in tables.items()}
+    def latest(df: DataFrame) -> DataFrame:
+        return among_repeated(df, key, lambda rows: latest_version(rows, key) if "tms" in rows.columns else distinct_on_key(rows, key))
+
+    return dict(zip(tables, for_each_table(latest, tables.values())))
 
 
 def write_table_set(tables: dict[str, DataFrame], folder: str, compression: str = "snappy") -> None:
