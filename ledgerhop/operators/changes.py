@@ -18,7 +18,12 @@ def row_digest(columns: list[str]) -> Column:
 
 def table_digest(df: DataFrame, columns: list[str]) -> tuple[int, int, int]:
     """Rows of a table and the combined digests of all of them, in any order and without a shuffle."""
-    d = df.select(row_digest(columns).alias("d")).agg(F.count(F.lit(1)), F.sum(F.pmod("d.a", F.lit(1 << 31))), F.bit_xor("d.b")).first()
+    return combined_digest(df.select(row_digest(columns).alias("d")))
+
+
+def combined_digest(digests: DataFrame) -> tuple[int, int, int]:
+    """Number and combination of row digests (column ``d``)."""
+    d = digests.agg(F.count(F.lit(1)), F.sum(F.pmod("d.a", F.lit(1 << 31))), F.bit_xor("d.b")).first()
     return d[0], d[1] or 0, d[2] or 0
 
 

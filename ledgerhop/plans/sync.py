@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhop.operators.changes import DELETED, INSERTED, UNCHANGED, UPDATED, row_changes, table_digest
+from ledgerhop.operators.changes import DELETED, INSERTED, UNCHANGED, UPDATED, combined_digest, row_changes, row_digest, table_digest
 from ledgerhop.session import for_each_table, stored
 from ledgerhop.sources.store import VersionStore, new_version_id
 
@@ -42,7 +42,7 @@ def sync_table(store: VersionStore, version: str, name: str, source: DataFrame,
         added = source.join(changes.where(F.col("change").isin(INSERTED, UPDATED)), key, "left_semi").select(*source.columns)
         where = _with_layer(where, {"key": key, "removed": store.write_table(version, f"{name}-removed", removed),
                                     "added": store.write_table(version, f"{name}-added", added)})
-    now = table_digest(store.read(where), source.columns)
+    now = combined_digest(store.read(where, [key, row_digest(source.columns).alias("d")]))
     if now != table_digest(source, source.columns):
         raise RuntimeError(f"{name} differs from its source after the update; nothing is published")
     return where, counts | {"rows_final": now[0]}

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhop.operators import versions
+from ledgerhop.operators.changes import combined_digest, row_digest, table_digest
 from ledgerhop.operators.conform import dedupe_on_key
 from ledgerhop.plans.copies import load_latest
+from ledgerhop.plans.sync import sync_changed_rows
+from ledgerhop.sources.store import VersionStore
 from tests.test_plans_and_faults import plan_text
 
 ROW = "rowid bigint, tms int, note string"
@@ -26,3 +29,14 @@ def test_rows_whose_key_is_not_repeated_are_not_shuffled(spark):
     df = spark.range(100).select(F.col("id").alias("rowid"), F.lit(1).alias("tms"), F.lit("x").alias("note"))
     for once in (dedupe_on_key(df), dedupe_on_key(df.drop("tms")), load_latest({"t": df})["t"]):
         assert "Exchange" not in plan_text(once) and once.count() == 100
+
+
+def test_a_layered_table_is_compared_by_keys_and_digests(spark, tmp_path):
+    store, columns = VersionStore(spark, str(tmp_path)), ["rowid", "tms", "note"]
+    for rows in ([(k, 0, "a") for k in range(9)], [(k, k % 2, "a") for k in range(1, 10)]):
+        source = spark.createDataFrame(rows, ROW)
+        sync_changed_rows(spark, {"t": source}, store.root)
+    where = store.manifest(store.current())["tables"]["t"]
+    digests = store.read(where, ["rowid", row_digest(columns).alias("d")])
+    assert where["layers"] and digests.columns == ["rowid", "d"]
+    assert combined_digest(digests) == table_digest(source, columns)
