@@ -19,9 +19,9 @@ from ledgerhop.functions.dates import safe_date
 from ledgerhop.operators.changes import row_digest
 from ledgerhop.plans import mart
 from ledgerhop.plans.migrate import merge_versions
-from ledgerhop.session import new_run_folder
+from ledgerhop.session import new_run_folder, stored
 from ledgerhop.sources.erp import ErpSource
-from ledgerhop.operators.versions import latest_version
+from ledgerhop.operators.versions import SENT_KEYS, among_repeated, latest_version
 from ledgerhop.sources.store import HadoopFiles, VersionStore, new_version_id
 from ledgerhop.sources.tables import table_path
 
@@ -114,7 +114,8 @@ class BucketedUpsert:
             full = {b for b in touched if b in hit or len(buckets.get(str(b), [])) + 1 > self.compact_after}
             folder = f"{self.store.version_folder(new_version_id())}-{self.name}"
             fresh = rows.filter(~F.col(BUCKET_COLUMN).isin(*full)) if full else rows
-            parts = [latest_version(fresh, self.key, order).select(*columns, BUCKET_COLUMN)]
+            once = among_repeated(fresh, self.key, lambda found: latest_version(found, self.key, order))
+            parts = [once.select(*columns, BUCKET_COLUMN)]
             old = [p for b in sorted(full) for p in buckets.get(str(b), [])]
             if full:
                 mine = rows.filter(F.col(BUCKET_COLUMN).isin(*full)).drop(BUCKET_COLUMN)
@@ -177,11 +178,18 @@ class EarlyLines:
         self.known = headers.select(F.col("rowid").alias("fk_facture"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Pass on the lines whose header is known and keep the others."""
+        """Pass on the lines whose header is known and keep the others.
+
+        Only the invoices of the batch are looked up, so its lines stay where they are
+        unless very many headers are missing.
+        """
         batch = batch.persist()
         try:
-            self.take(batch.join(self.known, "fk_facture", "left_semi"), batch_id)
-            early = self._without_header(batch)
+            missing = stored(self._without_header(batch.select("fk_facture").distinct()), "missing-headers")
+            if missing.count() <= SENT_KEYS:
+                missing = F.broadcast(missing)
+            self.take(batch.filter(F.col("fk_facture").isNotNull()).join(missing, "fk_facture", "left_anti"), batch_id)
+            early = batch.join(missing, "fk_facture", "left_semi")
             if not early.isEmpty():
                 self._keep(early, self._folders())
         finally:

@@ -6,9 +6,11 @@ from ledgerhop import sqltext
 from ledgerhop.operators.versions import earliest_version, latest_version
 from ledgerhop.plans import mart
 from ledgerhop.sources.erp import ErpSource
+from ledgerhop.sources.store import VersionStore
 from ledgerhop.sources.tables import table_path
 from ledgerhop.streaming import jobs as streaming
 from tests.support import assert_same_rows
+from tests.test_plans_and_faults import plan_text
 
 
 def _drop(df, folder, first):
@@ -118,3 +120,14 @@ def test_bucketed_upsert_appends_inserts_and_rewrites_only_changed_buckets(spark
     out = {r["k"]: (r["v"], r["x"]) for r in store.read_current("t").collect()}
     assert len(out) == 80 and out[3] == (2, "c") and out[50] == (1, "b")
     assert all(len(v) <= 3 for v in store.manifest(store.current())["buckets"].values())
+
+
+def test_lines_are_split_by_header_also_when_many_headers_are_missing(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, None), (5, 12)], "rowid bigint, fk_facture bigint")
+    headers = spark.createDataFrame([(10,), (12,)], "rowid bigint")
+    for sent in (0, 2_000_000):
+        monkeypatch.setattr(streaming, "SENT_KEYS", sent)
+        store, taken = VersionStore(spark, f"{tmp_path}/{sent}"), []
+        streaming.EarlyLines(store, headers, lambda batch, _: taken.append((plan_text(batch), {r["rowid"] for r in batch.collect()})))(lines, 0)
+        assert taken[0][1] == {1, 2, 5} and [r["rowid"] for r in store.read_current("lines").collect()] == [3]
+    assert "hashpartitioning(fk_facture" not in taken[-1][0]     # the lines themselves are not shuffled
