@@ -28,7 +28,7 @@ from ledgerhop.functions.dates import (
     week_number,
 )
 from ledgerhop.functions.labels import case_flag, decode_label, z
-from ledgerhop.operators.versions import distinct_on_key, latest_version
+from ledgerhop.operators.versions import among_repeated, distinct_on_key, latest_version
 
 # Labels the reports display, in French, exactly as the views define them.
 THIRD_PARTY_STATUS = {0: "Fermé", 1: "Actif"}
@@ -210,13 +210,13 @@ def sales_line_rows(facturedet: DataFrame, facture: DataFrame, user: DataFrame)
 
     Repeated copies of a line (equal rowid) count once; each invoice
     contributes its latest version; lines whose invoice is missing are
-    dropped.  The line dedup shuffles on the near-unique line key, and the
-    header join on the invoice key, where adaptive execution splits an
-    invoice with very many lines.
+    dropped.  Only repeated lines are grouped by their key, so lines are
+    shuffled once, for the header join on the invoice key, where adaptive
+    execution splits an invoice with very many lines.
     """
-    lines = distinct_on_key(facturedet.select(
+    lines = among_repeated(facturedet.select(
         "rowid", "fk_facture", "fk_product", "qty", "subprice", "tva_tx",
-        "total_ht", "total_tva", "total_ttc", "buy_price_ht"), "rowid")
+        "total_ht", "total_tva", "total_ttc", "buy_price_ht"), "rowid", distinct_on_key)
     return lines_with_headers(lines, current_invoices(facture, HEADER_COLUMNS), user)
 
 

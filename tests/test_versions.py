@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerhop.operators import versions
 from ledgerhop.operators.changes import combined_digest, row_digest, table_digest
 from ledgerhop.operators.conform import dedupe_on_key
+from ledgerhop.plans import mart
 from ledgerhop.plans.copies import load_latest
 from ledgerhop.plans.sync import sync_changed_rows
 from ledgerhop.sources.store import VersionStore
@@ -31,6 +32,13 @@ def test_rows_whose_key_is_not_repeated_are_not_shuffled(spark):
         assert "Exchange" not in plan_text(once) and once.count() == 100
 
 
+def test_sales_lines_are_shuffled_for_their_header_only(spark, sf001):
+    t = {n: spark.read.parquet(f"{sf001}/llx_{n}.parquet") for n in ("facturedet", "facture", "user")}
+    lines = t["facturedet"].dropDuplicates(["rowid"]).localCheckpoint()
+    plan = plan_text(mart.fact_ventes(lines, t["facture"], t["user"]))
+    assert "hashpartitioning(rowid" not in plan.split("fk_facture")[0]
+
+
 def test_a_layered_table_is_compared_by_keys_and_digests(spark, tmp_path):
     store, columns = VersionStore(spark, str(tmp_path)), ["rowid", "tms", "note"]
     for rows in ([(k, 0, "a") for k in range(9)], [(k, k % 2, "a") for k in range(1, 10)]):
