@@ -3,8 +3,8 @@
 A text is its words and one end.  The probability of a token given the two
 before it is a product of softmaxes.  First comes the token's class (how it
 ends), then its slot in the class: one of the class's most frequent words, or the
-slot of all others.  Those are dealt into groups, and a last pair of softmaxes
-finds the word in its group.  All use hashed features: the word before, the word
+slot of all others.  Those are dealt into groups, and three last softmaxes
+find the word in its group.  All use hashed features: the word before, the word
 before that (a skip), and both (an n-gram).
 
 Every task holds the weights down to the choice of a group.  The rest, which is
@@ -101,30 +101,32 @@ class Softmaxes:
             own[part] = np.log10(found[np.arange(len(found)), right[part]] / total.astype(np.float64))
         return own
 
-    def learn(self, seen: np.ndarray, hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> None:
+    def learn(self, moved: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> None:
         """One gradient step on the rows of each feature, shorter where a row has moved before."""
-        rows, slope = self.rows(hashes, node), np.empty((self.table.shape[1], len(node)))
+        (seen, place), rows, slope = moved, self.rows(hashes, node), np.empty((self.table.shape[1], len(node)), np.float32)
         for at in range(0, len(node), CACHED):
             part = slice(at, at + CACHED)
             found, total = self.exponentials(rows[:, part], node[part])
-            found /= total[:, None]
+            found *= (1 / total)[:, None]
             found[np.arange(len(found)), right[part]] -= 1
             slope[:, part] = found.T
-        place = np.zeros(len(self.table), np.int64)   # of each row among those touched
+        number = np.arange(len(node))
         for row in rows:
-            place[:] = 0
-            place[row] = 1
-            touched = np.flatnonzero(place)
-            place[touched] = np.arange(len(touched))
+            place[row] = number               # one token stands for all with the same row
+            chosen = place[row] == number
+            touched = row[chosen]
+            place[touched] = number[:len(touched)]
             at = place[row]
-            total = np.stack([np.bincount(at, x, len(touched)) for x in slope]).astype(np.float32)
-            seen[touched] += np.einsum("ij,ij->j", total, total) / len(total)
-            total *= STEP / np.sqrt(seen[touched])
-            self.table[touched] -= total.T
+            total = np.empty((len(touched), len(slope)), np.float32)
+            for choice, x in enumerate(slope):
+                total[:, choice] = np.bincount(at, x, len(touched))
+            seen[touched] += np.einsum("ij,ij->i", total, total) / len(slope)
+            total *= (STEP / np.sqrt(seen[touched]))[:, None]
+            self.table[touched] = self.table.take(touched, axis=0) - total
 
-    def unmoved(self) -> np.ndarray:
-        """What ``learn`` takes as ``seen`` at first."""
-        return np.full(len(self.table), 1e-3, np.float32)
+    def unmoved(self) -> tuple[np.ndarray, np.ndarray]:
+        """What ``learn`` takes as ``moved`` at first: how far each row has moved, and room to number the rows of a step."""
+        return np.full(len(self.table), 1e-3, np.float32), np.zeros(len(self.table), np.int32)
 
 
 @dataclass
@@ -212,7 +214,7 @@ def train_round(texts: DataFrame, corpus: Corpus) -> Corpus:
     """Each task takes gradient steps on its own texts; the weights are averaged by tokens seen."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = replace(corpus.weights, table=corpus.weights.table.copy())
-        seen, total = weights.unmoved(), 0
+        moved, total = weights.unmoved(), 0
         for part in slices(batches, "text", SLICE_BYTES):
             key, text = tokens(part["text"])
             slot, hashes = corpus.look_up(key)[1], contexts(key, text)
@@ -220,7 +222,7 @@ def train_round(texts: DataFrame, corpus: Corpus) -> Corpus:
                 block = slice(at, at + BLOCK)
                 for chosen, node, right in corpus.choices(key[block], slot[block]):
                     if len(node):
-                        weights.learn(seen, hashes[:, block][:, chosen], node, right)
+                        weights.learn(moved, hashes[:, block][:, chosen], node, right)
             total += len(key)
         if total:
             yield pa.RecordBatch.from_arrays(
@@ -246,27 +248,35 @@ def train_round(texts: DataFrame, corpus: Corpus) -> Corpus:
     return replace(corpus, weights=replace(corpus.weights, table=flat.reshape(corpus.weights.table.shape)))
 
 
+# Columns travel packed: their types, and whether all first bytes of the values come first, then the second ones and so on.
+# That compresses well where values differ in few bytes, but breaks up repeated ones.
+_Columns = tuple[tuple[type, bool], ...]
 # Tokens without a slot: key, hashes of the two tokens before, and twice the text's number, plus one in a training text.
-_EVENT = (np.uint64, np.uint32, np.uint32, np.uint32)
+_EVENT: _Columns = ((np.uint64, False), (np.uint32, False), (np.uint32, False), (np.uint32, True))
 # What a group says of them: the text's number, the token's count in the training texts, and its log probability in the group.
-_FOUND = (np.uint32, np.int64, np.float32)
+_FOUND: _Columns = ((np.uint32, True), (np.int64, True), (np.float32, False))
 
 
-def _packed(columns: list[np.ndarray], kinds: tuple[type, ...]) -> bytes:
-    return b"".join(column.astype(kind).tobytes() for column, kind in zip(columns, kinds))
+def _packed(columns: list[np.ndarray], kinds: _Columns) -> bytes:
+    values = [column.astype(kind) for column, (kind, _) in zip(columns, kinds)]
+    return b"".join(x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes() if split else x.tobytes() for x, (_, split) in zip(values, kinds))
 
 
-def _unpacked(data: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
-    sizes = [np.dtype(kind).itemsize for kind in kinds]
-    n = len(data) // sum(sizes)
-    return [np.frombuffer(data, kind, n, n * sum(sizes[:i])) for i, kind in enumerate(kinds)]
+def _unpacked(data: bytes, kinds: _Columns) -> list[np.ndarray]:
+    sizes = [np.dtype(kind).itemsize for kind, _ in kinds]
+    n, found = len(data) // sum(sizes), []
+    for i, (kind, split) in enumerate(kinds):
+        column = np.frombuffer(data, np.uint8, n * sizes[i], n * sum(sizes[:i]))
+        found.append((column.reshape(sizes[i], n).T.ravel() if split else column).view(kind))
+    return found
 
 
 def score_group(key: np.ndarray, one: np.ndarray, two: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Count in the training texts and log probability in their group of all tokens of a group.
 
-    The group's words form a square: one softmax finds the row, another the
-    place in it.  All words that no training text has share the last place.
+    The group's words form a cube: one softmax finds the layer, the next the row
+    in it, and the last the place in the row.  All words that no training text
+    has share the last place.
     """
     one, two = one.astype(np.uint64), two.astype(np.uint64)
     hashes = np.stack([scramble(one ^ _SALTS[0]), scramble(two ^ _SALTS[1]), scramble(one << np.uint64(32) | two)])
@@ -274,19 +284,22 @@ def score_group(key: np.ndarray, one: np.ndarray, two: np.ndarray, training: np.
     counts = np.bincount(word[training], minlength=len(words))
     known = counts > 0
     place = np.where(known, np.cumsum(known) - 1, known.sum())[word]
-    width = int(np.ceil(np.sqrt(known.sum() + 1)))
-    square = np.zeros(width * width)
-    square[:known.sum() + 1] = np.append(counts[known], 0) + 1
-    square = square.reshape(width, width)
-    weights = Softmaxes.of_counts(np.concatenate([square.sum(axis=1)[None], square]), training.sum() / 8)
-    seen, learnt = weights.unmoved(), np.flatnonzero(training)
-    row, column = place // width, place % width
+    width = int(np.ceil(np.cbrt(known.sum() + 1)))
+    cube = np.zeros(width ** 3)
+    cube[:known.sum() + 1] = np.append(counts[known], 0) + 1
+    cube = cube.reshape(width, width, width)
+    nodes = np.concatenate([cube.sum(axis=(1, 2))[None], cube.sum(axis=2), cube.reshape(-1, width)])
+    weights = Softmaxes.of_counts(nodes, training.sum() / 2)
+    row, last = np.divmod(place, width)
+    layer, middle = np.divmod(row, width)
+    choices = [(np.zeros(len(key), np.int64), layer), (layer + 1, middle), (row + width + 1, last)]
+    moved, learnt = weights.unmoved(), np.flatnonzero(training)
     if width > 1:
         for at in range(0, len(learnt), BLOCK):
             part = learnt[at:at + BLOCK]
-            weights.learn(seen, hashes[:, part], np.zeros(len(part), np.int64), row[part])
-            weights.learn(seen, hashes[:, part], row[part] + 1, column[part])
-    return counts[word], weights.log10(hashes, np.zeros(len(key), np.int64), row) + weights.log10(hashes, row + 1, column)
+            for node, right in choices:
+                weights.learn(moved, hashes[:, part], node[part], right[part])
+    return counts[word], sum(weights.log10(hashes, node, right) for node, right in choices)
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -104,6 +105,15 @@ def test_context_decides_between_rare_words(rows):
     assert found[1000].score - found[1001].score > 0.2 * 300
 
 
+def test_findings_on_tokens_travel_compactly():
+    draw = np.random.default_rng(3)
+    found = [np.arange(0, 60_000, 3), draw.integers(0, 200, 20_000), draw.normal(size=20_000)]
+    packed = language_model._packed(found, language_model._FOUND)
+    text, count, own = language_model._unpacked(packed, language_model._FOUND)
+    assert (text == found[0]).all() and (count == found[1]).all() and np.allclose(own, found[2])
+    assert len(pa.compress(packed, codec="lz4_raw", asbytes=True)) < 7 * len(text)   # of 16 bytes a token
+
+
 def test_quality_of_unseen_texts(rows):
     random.seed(6)
     words = [a + b + c for a in "bdfg" for b in "aeiou" for c in "lmnr"]
