@@ -15,6 +15,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhop.session import for_each_table
+
 
 @dataclass(frozen=True)
 class KeySlice:
@@ -57,7 +59,7 @@ def jdbc_slices(spark: SparkSession, url: str, table: str, key: str,
 def extract_ranges(spark: SparkSession, df: DataFrame, key: str, n: int, folder: str) -> DataFrame:
     """Extract ``df`` into ``folder`` in ``n`` key slices, and count each slice from its files.
 
-    Every row is written once, in one scan.  Empty slices are listed too.
+    Every row is written once.  Empty slices are listed too.
     """
     slices = write_key_slices(df, key, n, folder)
     if not slices:
@@ -68,12 +70,16 @@ def extract_ranges(spark: SparkSession, df: DataFrame, key: str, n: int, folder:
             .select("slice", "low_bound", "high_bound", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
 
 
+NO_SLICE = "__HIVE_DEFAULT_PARTITION__"     # how partitioned tables name the folder of NULL
+
+
 def write_key_slices(df: DataFrame, key: str, n: int, folder: str) -> list[KeySlice]:
-    """Write ``df`` in ``n`` equal-width key slices, one sub-folder per slice, in one scan.
+    """Write ``df`` in ``n`` equal-width key slices, one sub-folder (``slice=<i>``) per slice.
 
-    For file sources this replaces ``n`` filtered reads: every row is read
-    once, tagged with its slice number and written under ``slice=<i>``.
-    Returns the slice bounds; empty slices get no folder.
+    Each slice is read and written on its own, several at a time.  Its rows go
+    straight to its files, so no task has to sort what it reads, however large.
+    Returns the slice bounds; empty slices get no folder.  Rows without a key are
+    kept in a folder of their own.
     """
     lo, hi = key_bounds(df, key)
     if lo is None:
@@ -81,8 +87,12 @@ def write_key_slices(df: DataFrame, key: str, n: int, folder: str) -> list[KeySl
     slices = plan_slices(lo, hi, n)
     width = slices[0].high - slices[0].low + 1
     # Integer division: keys near 2^63 would lose precision as doubles.
-    tagged = df.withColumn("slice", F.expr(f"(`{key}` - {lo}) div {width}").cast("int"))
-    tagged.write.partitionBy("slice").parquet(folder)
+    filled = {r[0] for r in df.select(F.expr(f"(`{key}` - {lo}) div {width}").alias("slice")).distinct().collect()}
+    k = F.col(key)
+    reads = [(s.index, df.filter((k >= F.lit(s.low)) & (k <= F.lit(min(s.high, hi))))) for s in slices if s.index in filled]
+    if None in filled:
+        reads.append((NO_SLICE, df.filter(k.isNull())))
+    for_each_table(lambda item: item[1].write.parquet(f"{folder}/slice={item[0]}"), reads)
     return slices
 
 

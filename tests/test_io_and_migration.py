@@ -80,6 +80,21 @@ def test_key_slices_written_in_one_pass_hold_every_row_once(spark, odd, tmp_path
         assert rows.filter((F.col("rowid") < s.low) | (F.col("rowid") > s.high)).count() == 0
 
 
+def test_key_slices_are_written_without_sorting_rows(spark, monkeypatch, tmp_path):
+    from pyspark.sql import DataFrameWriter
+
+    from ledgerhop.sources.ranges import write_key_slices
+
+    def sorts(*_):
+        raise AssertionError("a partitioned write sorts all rows of a task")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    keys = [None, None, -7, -7, 0, 1, 2**40]
+    write_key_slices(spark.createDataFrame([(k,) for k in keys], "rowid bigint"), "rowid", 4, str(tmp_path / "slices"))
+    found = {(r["slice"], r["rowid"]): r["count"] for r in spark.read.parquet(str(tmp_path / "slices")).groupBy("slice", "rowid").count().collect()}
+    assert found == {(None, None): 2, (0, -7): 2, (0, 0): 1, (0, 1): 1, (3, 2**40): 1}
+
+
 def test_a_migrated_version_names_the_foreign_keys_of_its_source(spark, sf001, tmp_path):
     from ledgerhop.sources.store import VersionStore
     migrate.migrate_mysql_to_postgres(spark, sf001, str(tmp_path))
