@@ -164,14 +164,16 @@ def sales_cube(sales: DataFrame, clients: DataFrame, products: DataFrame) -> Dat
     """Sales by month, client country and product type, with the totals over every choice of the three.
 
     ``niveau`` adds 4 for totals over months, 2 over countries and 1 over product types.
-    Lines are first summed per client, and all levels are built from these sums.
+    Lines are first summed per client, and all levels are built from these sums.  The
+    sums are dealt out evenly by client, because each of them counts on eight levels.
     """
-    lines = (booked(sales).join(clients.select("client_id", "code_pays"), "client_id", "left")
-             .join(products.select("produit_id", "type_produit"), "produit_id", "left")
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (booked(sales).join(products.select("produit_id", "type_produit"), "produit_id", "left")
              .withColumn("annee_mois", F.date_format("date_facture", "yyyy-MM")))
-    dimensions = ["annee_mois", "code_pays", "type_produit"]
-    summed = lines.groupBy(*dimensions, "client_id").agg(
+    summed = (lines.groupBy("annee_mois", "type_produit", "client_id").agg(
         F.sum("montant_ht").alias("montant_ht"), F.sum("marge_brute").alias("marge_brute"), F.count(F.lit(1)).alias("n_lignes"))
+        .repartition(partitions, "client_id").join(clients.select("client_id", "code_pays"), "client_id", "left"))
+    dimensions = ["annee_mois", "code_pays", "type_produit"]
     total = lambda name, kind: F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
     return summed.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("niveau"), total("montant_ht", "decimal(28,4)"), total("marge_brute", "decimal(38,6)"),

@@ -9,6 +9,7 @@ import pytest
 from ledgerhop import sqltext
 from ledgerhop.plans import analyses, reports
 from tests.support import assert_same_rows
+from tests.test_plans_and_faults import plan_text
 
 JOBS = {
     "product_companions": analyses.companions,
@@ -25,6 +26,11 @@ def test_analysis_matches_sql(spark, request, name, folder):
     assert_same_rows(JOBS[name](spark, folder), sqltext.statement(name), folder)
 
 
+def test_sums_of_clients_are_dealt_out_evenly_before_they_count_on_every_level(spark, sf001):
+    plan = plan_text(analyses.sales_on_every_level(spark, sf001))
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_companions_of_a_huge_invoice_meet_in_cells(spark):
     random.seed(1)
     baskets = {1: range(1, 120), 2: [5, 9], 3: [9, 5, 7], 4: [7], 5: [200, 201]}
