@@ -95,6 +95,19 @@ def test_key_slices_are_written_without_sorting_rows(spark, monkeypatch, tmp_pat
     assert found == {(None, None): 2, (0, -7): 2, (0, 0): 1, (0, 1): 1, (3, 2**40): 1}
 
 
+def test_lost_keys_are_counted_by_neighbours(spark):
+    from ledgerhop.operators.audit import lost_keys
+
+    def lost(src, dst):
+        found = lost_keys(*[spark.createDataFrame([(k,) for k in keys], "rowid bigint") for keys in (src, dst)])
+        return sum(r["n_lost"] for r in found.collect())
+
+    assert lost([1, 1, 63, 64, -1, -64, -65, 2**62], [1, 64, -64, 5]) == 4
+    assert lost([None, None, 3], [None, 3]) == 1 and lost([3], [None, 3]) == 0 and lost([], [1]) == 0 and lost([1, 2], []) == 2
+    dense = spark.range(6400).withColumnRenamed("id", "rowid")
+    assert lost_keys(dense, dense.where("rowid % 64 <> 63")).collect() == [(1,)] * 100
+
+
 def test_a_migrated_version_names_the_foreign_keys_of_its_source(spark, sf001, tmp_path):
     from ledgerhop.sources.store import VersionStore
     migrate.migrate_mysql_to_postgres(spark, sf001, str(tmp_path))
