@@ -34,11 +34,13 @@ HEAD = 1 << 18                             # most frequent words, among which th
 ROUNDS = 2                                 # parts of the corpus; the tasks' weights are averaged after each
 BLOCK, STEP = 1 << 14, 0.15                # tokens in a gradient step, and its size
 CACHED = 1 << 11                           # tokens whose softmaxes are computed together
+RARE = 8                                   # tokens with the same weights up to which they are added one by one
 STEEPEST = 80                              # bound of a softmax's exponents
 HELD_COUNTS = 1 << 20                      # distinct words counted in a task before they are passed on
 HELD_EVENTS = 1 << 20                      # tokens without a slot that a task holds before they are passed on
 BLOCKS = 16                                # pieces in which weights travel
 SLICE_BYTES = 2 << 20                      # text handled at once, enough for several gradient steps
+WORD_BYTES = 1 << 17                       # text split into words at once, few enough for a processor's cache
 
 _END = np.uint64(31)                       # key of the end of a text; also stands before its first word
 _ENDING = np.array([x - 97 if 97 <= x <= 122 else x - 65 if 65 <= x <= 90 else 26 if 48 <= x <= 57 else 27 if x == 46 else
@@ -48,6 +50,15 @@ _SALTS = np.array([0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93],
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Key and text index of every token.  The low five bits of a key are the token's class."""
+    parts, before = [], 0
+    for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text", WORD_BYTES):
+        key, text = _tokens(part["text"])
+        parts.append((key, text + before))
+        before += len(part)
+    return tuple(np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *parts))
+
+
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(column)
     ends = np.cumsum(words.per_text + 1) - 1
     key, text = np.full(len(words.key) + len(ends), _END), np.repeat(np.arange(len(ends)), words.per_text + 1)
@@ -101,32 +112,53 @@ class Softmaxes:
             own[part] = np.log10(found[np.arange(len(found)), right[part]] / total.astype(np.float64))
         return own
 
-    def learn(self, moved: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> None:
-        """One gradient step on the rows of each feature, shorter where a row has moved before."""
-        (seen, place), rows, slope = moved, self.rows(hashes, node), np.empty((self.table.shape[1], len(node)), np.float32)
+    def learn(self, moved: np.ndarray, hashes: np.ndarray, node: np.ndarray, right: np.ndarray) -> None:
+        """One gradient step on the rows of each feature, shorter where a row has moved before (``moved``)."""
+        rows, slope = self.rows(hashes, node), np.empty((len(node), self.table.shape[1]), np.float32)
         for at in range(0, len(node), CACHED):
             part = slice(at, at + CACHED)
             found, total = self.exponentials(rows[:, part], node[part])
-            found *= (1 / total)[:, None]
-            found[np.arange(len(found)), right[part]] -= 1
-            slope[:, part] = found.T
-        number = np.arange(len(node))
+            np.multiply(found, (1 / total)[:, None], out=slope[part])
+        slope[np.arange(len(node)), right] -= 1
         for row in rows:
-            place[row] = number               # one token stands for all with the same row
-            chosen = place[row] == number
-            touched = row[chosen]
-            place[touched] = number[:len(touched)]
-            at = place[row]
-            total = np.empty((len(touched), len(slope)), np.float32)
-            for choice, x in enumerate(slope):
-                total[:, choice] = np.bincount(at, x, len(touched))
-            seen[touched] += np.einsum("ij,ij->i", total, total) / len(slope)
-            total *= (STEP / np.sqrt(seen[touched]))[:, None]
+            touched, total = sums_by_row(row, slope)
+            moved[touched] += np.einsum("ij,ij->i", total, total) / slope.shape[1]
+            total *= (STEP / np.sqrt(moved[touched]))[:, None]
             self.table[touched] = self.table.take(touched, axis=0) - total
 
-    def unmoved(self) -> tuple[np.ndarray, np.ndarray]:
-        """What ``learn`` takes as ``moved`` at first: how far each row has moved, and room to number the rows of a step."""
-        return np.full(len(self.table), 1e-3, np.float32), np.zeros(len(self.table), np.int32)
+    def unmoved(self) -> np.ndarray:
+        """How far each row has moved at first, for ``learn``."""
+        return np.full(len(self.table), 1e-3, np.float32)
+
+
+def in_order(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``numbers`` (of at most 31 bits) sorted, and where each was before; equal ones keep their order."""
+    placed = np.sort(numbers << 32 | np.arange(len(numbers)))
+    return placed >> 32, placed & (1 << 32) - 1
+
+
+def sums_by_row(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in ``row``, the most frequent first, and for each the sum of its ``values``.
+
+    Most numbers are rare, so whole lines of values are added: the first of every
+    number, then the second of those that have one, and so on.  What frequent
+    numbers have beyond that is summed number by number.
+    """
+    row, order = in_order(row)
+    starts = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+    less, often = in_order(-np.diff(starts, append=len(row)))
+    starts = starts[often]
+    total = values.take(order[starts], axis=0)
+    for nth in range(1, RARE):
+        n = np.searchsorted(less, -nth)
+        total[:n] += values.take(order[starts[:n] + nth], axis=0)
+    n = np.searchsorted(less, -RARE)
+    if n:
+        left = -less[:n] - RARE
+        begins = np.cumsum(left) - left
+        rest = np.arange(left.sum()) + np.repeat(starts[:n] + RARE - begins, left)
+        total[:n] += np.add.reduceat(values.take(order[rest], axis=0), begins, axis=0)
+    return row[starts], total
 
 
 @dataclass
@@ -336,9 +368,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
         def out() -> pa.RecordBatch:
             events = [np.concatenate(x) for x in zip(*held)]
-            group = corpus.group(events[0])
-            order = np.argsort(group, kind="stable")
-            found, starts = np.unique(group[order], return_index=True)
+            group, order = in_order(corpus.group(events[0]))
+            found, starts = np.unique(group, return_index=True)
             events = [x[order] for x in events]
             data = [_packed([x[a:b] for x in events], _EVENT) for a, b in zip(starts, [*starts[1:], len(order)])]
             return rows_of([part] * (len(found) + 1), [-1 - part, *found.tolist()], [None, *data], [pa.concat_arrays(whole), *[None] * len(found)])

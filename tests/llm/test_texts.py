@@ -105,6 +105,24 @@ def test_context_decides_between_rare_words(rows):
     assert found[1000].score - found[1001].score > 0.2 * 300
 
 
+def test_gradients_are_summed_by_row():
+    draw = np.random.default_rng(5)
+    for row in (draw.integers(0, 9000, 5000), np.minimum(draw.zipf(1.3, 5000), 1 << 30), np.full(5000, 7), np.arange(3)):
+        values = draw.normal(size=(len(row), 6)).astype(np.float32)
+        found, total = language_model.sums_by_row(row, values)
+        want = np.zeros((len(found), 6))
+        np.add.at(want, np.argsort(found)[np.searchsorted(np.sort(found), row)], values)
+        assert sorted(found.tolist()) == sorted(set(row.tolist())) and np.allclose(total, want, atol=1e-3)
+
+
+def test_tokens_do_not_depend_on_the_parts_in_which_texts_are_split(monkeypatch):
+    texts = pa.array(["One two", None, "", "three " * 50, "four", " ", "Two one."])
+    whole = language_model.tokens(texts)
+    monkeypatch.setattr(language_model, "WORD_BYTES", 8)
+    assert all((a == b).all() for a, b in zip(whole, language_model.tokens(texts)))
+    assert whole[1].tolist() == [0] * 3 + [1, 2] + [3] * 51 + [4] * 2 + [5] + [6] * 3
+
+
 def test_findings_on_tokens_travel_compactly():
     draw = np.random.default_rng(3)
     found = [np.arange(0, 60_000, 3), draw.integers(0, 200, 20_000), draw.normal(size=20_000)]
