@@ -98,8 +98,7 @@ class Softmaxes:
         found = self.constants.take(node, axis=0)
         for row in rows:
             found += self.table.take(row, axis=0)
-        np.minimum(found, STEEPEST, out=found)
-        np.maximum(found, -STEEPEST, out=found)
+        np.clip(found, -STEEPEST, STEEPEST, out=found)
         np.exp(found, out=found)
         return found, np.einsum("ij->i", found)
 
@@ -175,11 +174,15 @@ class Corpus:
 
     def look_up(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and slot of each token; both 0 for those without a slot of their own."""
-        if not len(self.named):
-            return np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
-        at = np.minimum(np.searchsorted(self.named, key), len(self.named) - 1)
-        found = self.named[at] == key
-        return np.where(found, self.counts[at], 0), np.where(found, self.slots[at], 0)
+        count, slot, first = np.zeros(len(key), np.int64), np.zeros(len(key), np.int64), np.uint64(48)
+        begun = np.zeros(1 << 16, bool)
+        begun[self.named >> first] = True
+        likely = np.flatnonzero(begun[key >> first])   # few other tokens share their first bits with one that has a slot
+        at = np.minimum(np.searchsorted(self.named, key[likely]), len(self.named) - 1)
+        found = self.named[at] == key[likely]
+        likely, at = likely[found], at[found]
+        count[likely], slot[likely] = self.counts[at], self.slots[at]
+        return count, slot
 
     def group(self, key: np.ndarray) -> np.ndarray:
         return (key & np.uint64((1 << BITS * (self.levels + 1)) - 1)).astype(np.int64)
